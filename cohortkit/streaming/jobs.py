@@ -12,7 +12,7 @@ running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import fill_count, normalize_key, parse_timestamp, strip, usage_band
@@ -128,18 +128,21 @@ def daily_encounters_stream(
     """Encounters and distinct patients per visit day, dropping rows that
     arrive too late.
 
-    Each micro-batch (one landed extract) is checked against the watermark
-    left by the batches before it: the newest parsed visit day seen so far
-    minus ``allowed_lateness_days``. Rows of the batch with an earlier visit
-    day are dropped; then the newest day is advanced with every parsed row of
-    the batch. The newest day is committed with the batch's counts, so the
-    watermark survives restarts and a replayed batch sees the same one.
-    Spark's built-in watermark is not used because it only guarantees to keep
-    on-time rows, not to drop every late one.
+    Rows sharing one ``extracted_at`` form an extract, taken in increasing
+    ``extracted_at``. Each extract is checked against the watermark left by
+    the extracts before it: the newest parsed visit day seen so far minus
+    ``allowed_lateness_days``; its rows with an earlier visit day are
+    dropped. A micro-batch may hold several extracts: their watermarks come
+    from a running maximum over the batch's per-extract newest days, on top
+    of the newest day committed by earlier batches. That newest day is
+    committed with the batch's counts, so it survives restarts and a replayed
+    batch sees the same one. (Spark's built-in watermark is not used: it
+    only guarantees to keep on-time rows, not to drop every late one.)
     """
     require_columns(encounters, ENCOUNTER_FIELDS, "encounters")
     m = match_fields(encounters.columns, ENCOUNTER_FIELDS)
     v = encounters.select(
+        "extracted_at",
         normalize_key(encounters[m["patient_id"]]).alias("patient_id"),
         F.to_date(parse_timestamp(encounters[m["enc_date"]])).alias("visit_day"),
     ).where(F.col("visit_day").isNotNull())
@@ -149,16 +152,22 @@ def daily_encounters_stream(
         attempt = log.new_attempt()
         before = log.read_snapshot("watermark", WATERMARK_SCHEMA).first()
         newest = before["max_visit_day"] if before is not None else None
-        kept = batch
-        if newest is not None:
-            kept = batch.where(F.col("visit_day") >= F.date_sub(F.lit(newest), allowed_lateness_days))
+        # One row per extract in this batch: a handful of rows, bounded by
+        # the files per trigger.
+        extracts = batch.groupBy("extracted_at").agg(F.max("visit_day").alias("_newest"))
+        earlier = Window.orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
+        prior = F.greatest(F.max("_newest").over(earlier), F.lit(newest).cast("date"))
+        marks = extracts.select("extracted_at", F.date_sub(prior, allowed_lateness_days).alias("_mark")).cache()
+        kept = batch.join(F.broadcast(marks), "extracted_at").where(
+            F.col("_mark").isNull() | (F.col("visit_day") >= F.col("_mark"))
+        )
         counts = kept.groupBy("visit_day", "patient_id").agg(F.count(F.lit(1)).cast("bigint").alias("encounters"))
         counts_path = log.write(counts, "day_patient_counts", batch_id, attempt)
-        seen = batch.agg(F.max("visit_day").alias("m")).first()["m"]
+        seen = extracts.agg(F.max("_newest")).first()[0]
         latest = max([d for d in (newest, seen) if d is not None], default=None)
-        mark = spark.createDataFrame([(latest,)], WATERMARK_SCHEMA)
-        mark_path = log.write(mark, "watermark", batch_id, attempt)
+        mark_path = log.write(spark.createDataFrame([(latest,)], WATERMARK_SCHEMA), "watermark", batch_id, attempt)
         log.commit(batch_id, attempt, {"day_patient_counts": counts_path, "watermark": mark_path})
+        marks.unpersist()
 
     _start(v, log, sink, "append", trigger)
     cells = log.read_append("day_patient_counts", DAY_COUNTS_SCHEMA)

@@ -7,12 +7,15 @@ from pyspark.sql.types import StructType
 
 
 def read_extract_stream(
-    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = 16
 ) -> DataFrame:
     """Stream the Parquet extract files landing in ``landing_dir``.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
-    The schema is given up front, as a stream cannot infer it safely.
+    Files are taken oldest first, at most ``max_files_per_trigger`` per
+    micro-batch, which bounds the size of a batch. The jobs give the same
+    result however files are grouped into batches, as long as they land in
+    extract order. The schema is given up front, as a stream cannot infer it
+    safely.
     """
     return (
         spark.readStream.schema(schema)
