@@ -32,11 +32,16 @@ def bin_right_closed(c: Column | str, bands=USAGE_BANDS) -> Column:
     band too high, so the bands are a plain ``when`` chain.
     """
     c = F.col(c) if isinstance(c, str) else c
+
+    def edge(x: float):
+        # whole-number edges compare as integers, so integer counts need no cast
+        return F.lit(int(x)) if float(x).is_integer() else F.lit(x)
+
     out = None
     for lo, hi, label in bands:
-        cond = c > F.lit(lo)
+        cond = c > edge(lo)
         if not math.isinf(hi):
-            cond = cond & (c <= F.lit(hi))
+            cond = cond & (c <= edge(hi))
         out = (F.when if out is None else out.when)(cond, F.lit(label))
     return out.otherwise(F.lit(None).cast("string"))
 

@@ -16,10 +16,23 @@ def whole_row_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def repeated_rows_by(df: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: ``rows`` and ``repeated_rows`` (rows minus distinct whole rows)."""
+def row_copies(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """Distinct rows with their multiplicity in ``_copies``.
+
+    With ``identity`` given, rows equal in those columns are known to be
+    copies of each other (landed extracts: ``src_file`` and ``src_line``), so
+    only the identity columns are shuffled instead of whole rows.
+    """
+    if identity is None:
+        return whole_row_counts(df)
+    return df.groupBy(*identity).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def repeated_rows_by(df: DataFrame, key: str, identity: list[str] | None = None) -> DataFrame:
+    """Per ``key``: ``rows`` and ``repeated_rows`` (rows minus distinct whole rows).
+    ``key`` must be one of the ``identity`` columns when those are given."""
     return (
-        whole_row_counts(df)
+        row_copies(df, identity)
         .groupBy(key)
         .agg(
             F.sum("_copies").cast("bigint").alias("rows"),
@@ -34,34 +47,41 @@ def stack_columns(df: DataFrame, columns: dict[str, Column], name: str = "field"
     return df.select(F.inline(pairs))
 
 
+# Text longer than this is represented by its SHA-256 digest when counting
+# distinct values, so long free text does not travel through the shuffle.
+LONG_TEXT = 64
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values and, for text
     columns, the shortest and longest value in characters.
 
     The table is stacked into (column, value) pairs and counted per distinct
-    pair first, so every later step works on distinct values only.
+    pair first, so every later step works on distinct values only. Lengths
+    are taken before the shuffle, and values longer than ``LONG_TEXT``
+    characters are replaced by their SHA-256 digest (tagged, so a digest can
+    never equal a short value).
     """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    stacked = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.col(f"`{f.name}`").cast("string").alias("value"),
-                        F.lit(f.name in text_cols).alias("is_text"),
-                    )
-                    for f in df.schema.fields
-                ]
-            )
+    def entry(f):
+        v = F.col(f"`{f.name}`").cast("string")
+        n = F.length(v)
+        is_long = n > F.lit(LONG_TEXT)
+        return F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.when(is_long, F.sha2(v, 256)).otherwise(v).alias("value"),
+            F.coalesce(is_long, F.lit(False)).alias("hashed"),
+            (n if f.name in text_cols else F.lit(None).cast("int")).alias("len"),
         )
+
+    stacked = df.select(F.inline(F.array(*[entry(f) for f in df.schema.fields])))
+    per_value = stacked.groupBy("column_name", "value", "hashed").agg(
+        F.count(F.lit(1)).alias("c"), F.min("len").alias("len")
     )
-    per_value = stacked.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("c"))
-    length = F.when(F.col("is_text") & F.col("value").isNotNull(), F.length("value"))
     return per_value.groupBy("column_name").agg(
         F.sum("c").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).cast("bigint").alias("nulls"),
         F.count("value").cast("bigint").alias("distinct_values"),
-        F.min(length).cast("int").alias("min_length"),
-        F.max(length).cast("int").alias("max_length"),
+        F.min("len").cast("int").alias("min_length"),
+        F.max("len").cast("int").alias("max_length"),
     )

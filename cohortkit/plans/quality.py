@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import normalize_key, parse_timestamp, recode_smoking, standardize_missing, strip
 from cohortkit.functions.text import activation_flag
-from cohortkit.operators.profile import column_profile, repeated_rows_by, stack_columns, whole_row_counts
+from cohortkit.operators.profile import column_profile, repeated_rows_by, stack_columns
+from cohortkit.sources.extracts import ROW_IDENTITY
 from cohortkit.sources.headers import Field, match_fields, missing_mandatory
 
 
@@ -63,15 +64,25 @@ def id_quality(raw: DataFrame, id_header: str, table: str) -> DataFrame:
 def exact_repeated_rows(raw: DataFrame, table: str) -> DataFrame:
     """Extract files whose rows were landed more than once."""
     return (
-        repeated_rows_by(raw, "src_file")
+        repeated_rows_by(raw, "src_file", list(ROW_IDENTITY))
         .where(F.col("repeated_rows") > 0)
         .select(F.lit(table).alias("source_table"), "src_file", "rows", "repeated_rows")
     )
 
 
 def duplicate_encounter_keys(raw: DataFrame, key_header: str, id_header: str) -> DataFrame:
-    """Encounter keys on two or more rows: rows, distinct patients, identical rows."""
-    distinct_rows = whole_row_counts(raw.where(raw[key_header].isNotNull()))
+    """Encounter keys on two or more rows: rows, distinct patients, identical rows.
+
+    Whole rows are identified by their landing position (rows equal in
+    ``src_file`` and ``src_line`` are copies), and each distinct row keeps
+    its key and patient id for the per-key step.
+    """
+    keyed = raw.where(raw[key_header].isNotNull())
+    distinct_rows = keyed.groupBy(*ROW_IDENTITY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first(key_header).alias(key_header),
+        F.first(id_header).alias(id_header),
+    )
     return (
         distinct_rows.groupBy(F.col(key_header).alias("encounter_key"))
         .agg(

@@ -15,6 +15,9 @@ from cohortkit.sources.headers import Field
 
 LANDING_FIELDS = ("src_file", "src_line", "extracted_at")
 EXTRACT_ORDER = ("extracted_at", "src_file", "src_line")
+# A landed row is identified by its file and line: rows equal in these are
+# copies of each other (the same file landed twice).
+ROW_IDENTITY = ("src_file", "src_line")
 
 PATIENT_EXTRACT = "patient_extract"
 PATIENT_EXTRACT_ALT = "patient_extract_alt"

@@ -11,7 +11,10 @@ Three table shapes are read from the log:
 
 * append tables: the union of every committed batch;
 * snapshot tables: the folder written by the newest committed batch;
-* keyed tables (upserts): the latest row per key, by batch id.
+* keyed tables (upserts): the latest row per key, by batch id. Every few
+  batches the merged table is written once more as a base
+  (:meth:`BatchLog.compact`), and reads start from the newest base, so a read
+  never merges more than the batches since it.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = "batch_id bigint, committed_at timestamp_ntz, attempt string, outputs map<string,string>"
+BASE_SCHEMA = "name string, batch_id bigint, committed_at timestamp_ntz, path string"
 
 
 class BatchLog:
@@ -85,19 +89,52 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(paths[-1][1])
 
+    def _latest_base(self, name: str) -> tuple[int, str] | None:
+        try:
+            bases = self.spark.read.schema(BASE_SCHEMA).json(f"{self.root}/_bases")
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        row = (
+            bases.where(F.col("name") == name)
+            .orderBy(F.desc("batch_id"), F.asc("committed_at"))
+            .select("batch_id", "path")
+            .first()
+        )
+        return None if row is None else (row["batch_id"], row["path"])
+
     def read_keyed(self, name: str, schema, keys: list[str]) -> DataFrame:
-        """Latest committed row per key (merge on read). Each batch holds at
-        most one row per key; the grouped max over (batch id, row) runs as a
-        partial aggregate."""
-        paths = self.committed_paths(name)
-        if not paths:
+        """Latest committed row per key (merge on read): the newest base plus
+        the batches committed after it. Each batch holds at most one row per
+        key; the grouped max over (batch id, row) runs as a partial
+        aggregate."""
+        base = self._latest_base(name)
+        base_batch = base[0] if base else -1
+        paths = [(b, p) for b, p in self.committed_paths(name) if b > base_batch]
+        parts = []
+        if base:
+            parts.append(self.spark.read.schema(schema).parquet(base[1]).withColumn("_batch", F.lit(base_batch)))
+        if paths:
+            # One scan over the committed folders; the batch id comes from the path.
+            parts.append(
+                self.spark.read.schema(schema)
+                .parquet(*[p for _, p in paths])
+                .withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("bigint"))
+            )
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        # One scan over every committed folder; the batch id comes from the path.
-        union = (
-            self.spark.read.schema(schema)
-            .parquet(*[p for _, p in paths])
-            .withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("bigint"))
-        )
+        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         payload = [c for c in union.columns if c not in keys and c != "_batch"]
         latest = union.groupBy(*keys).agg(F.max(F.struct("_batch", *payload)).alias("_r"))
         return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in payload])
+
+    def compact(self, name: str, schema, keys: list[str], batch_id: int) -> None:
+        """Write the merged table as of ``batch_id`` as a new base. A base is
+        an exact copy of what reads return, so writing it twice is harmless."""
+        path = f"{self.root}/{name}/base={batch_id:020d}/attempt={self.new_attempt()}"
+        self.read_keyed(name, schema, keys).write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame(
+            [(name, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), path)], BASE_SCHEMA
+        )
+        record.coalesce(1).write.mode("append").json(f"{self.root}/_bases")

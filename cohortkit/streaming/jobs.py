@@ -38,10 +38,16 @@ def _start(df: DataFrame, log: BatchLog, sink, mode: str, trigger: dict | None)
     query.awaitTermination()
 
 
-def _keyed_sink(log: BatchLog, name: str):
+# Keyed tables are compacted every this many micro-batches.
+COMPACT_EVERY = 20
+
+
+def _keyed_sink(log: BatchLog, name: str, schema: str, keys: list[str], compact_every: int = COMPACT_EVERY):
     def sink(batch: DataFrame, batch_id: int) -> None:
         attempt = log.new_attempt()
         log.commit(batch_id, attempt, {name: log.write(batch, name, batch_id, attempt)})
+        if (batch_id + 1) % compact_every == 0:
+            log.compact(name, schema, keys, batch_id)
 
     return sink
 
@@ -61,7 +67,7 @@ def encounter_summary_stream(spark: SparkSession, encounters: DataFrame, root: s
     log = BatchLog(spark, root)
     rows = plan.encounter_rows(encounters, "encounters")
     rollup = plan.summarize_encounter_rows(rows)
-    _start(rollup, log, _keyed_sink(log, "encounter_summary"), "update", trigger)
+    _start(rollup, log, _keyed_sink(log, "encounter_summary", SUMMARY_SCHEMA, ["patient_id"]), "update", trigger)
     return log.read_keyed("encounter_summary", SUMMARY_SCHEMA, ["patient_id"])
 
 
@@ -194,8 +200,8 @@ def patient_current_stream(spark: SparkSession, patients: DataFrame, root: str,
     cleaned = plan.clean_patient_rows(patients, "patients")
     latest = _latest_struct(cleaned, "patient_id", [c for c in plan.CLEAN_COLUMNS if c != "patient_id"])
     log = BatchLog(spark, root)
-    _start(latest, log, _keyed_sink(log, "patients_current"), "update", trigger)
     schema = "patient_id string, extracted_at timestamp, src_file string, src_line bigint, " + CLEAN_SCHEMA.split(", ", 1)[1]
+    _start(latest, log, _keyed_sink(log, "patients_current", schema, ["patient_id"]), "update", trigger)
     return log.read_keyed("patients_current", schema, ["patient_id"]).select(*plan.CLEAN_COLUMNS)
 
 
@@ -220,7 +226,9 @@ def encounter_upsert_stream(spark: SparkSession, encounters: DataFrame, root: st
     )
     latest = _latest_struct(rows, "encounter_key", ["patient_id", "visit_time", "department", "encounter_type"])
     log = BatchLog(spark, root)
-    _start(latest, log, _keyed_sink(log, "encounters_current"), "update", trigger)
+    _start(
+        latest, log, _keyed_sink(log, "encounters_current", ENCOUNTER_UPSERT_SCHEMA, ["encounter_key"]), "update", trigger
+    )
     return log.read_keyed("encounters_current", ENCOUNTER_UPSERT_SCHEMA, ["encounter_key"]).select(
         "encounter_key", "patient_id", "visit_time", "department", "encounter_type", "src_file", "src_line"
     )
@@ -267,7 +275,7 @@ def patient_master_stream(
         F.max("visit_time").alias("last_encounter_date"),
     )
     log = BatchLog(spark, root)
-    _start(state, log, _keyed_sink(log, "master_state"), "update", trigger)
+    _start(state, log, _keyed_sink(log, "master_state", MASTER_STATE_SCHEMA, ["patient_id"]), "update", trigger)
     current = log.read_keyed("master_state", MASTER_STATE_SCHEMA, ["patient_id"]).where(F.col("patient").isNotNull())
     count = fill_count(F.col("encounter_count"))
     return current.select(

@@ -70,3 +70,24 @@ def test_patient_current_stream_resumes(spark):
     order = [F.col(c).desc() for c in ("extracted_at", "src_file", "src_line")]
     last = rows.withColumn("_r", F.row_number().over(Window.partitionBy("patient_id").orderBy(*order)))
     assert rows_of(got) == rows_of(last.where("_r = 1").select(*plan.CLEAN_COLUMNS))
+
+
+def test_keyed_table_reads_the_same_after_compaction(spark):
+    import tempfile as _t
+
+    from cohortkit.streaming.batchlog import BatchLog
+
+    log = BatchLog(spark, _t.mkdtemp(prefix="batchlog-test-"))
+    schema = "k string, v bigint"
+    # made-up upserts: batch 0 inserts a and b, batch 1 updates a, batch 2 adds c
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]
+    for i, rows in enumerate(batches):
+        attempt = log.new_attempt()
+        log.commit(i, attempt, {"t": log.write(spark.createDataFrame(rows, schema), "t", i, attempt)})
+        if i == 1:
+            log.compact("t", schema, ["k"], i)
+    # a replayed batch 1 with other content is ignored: its first commit wins
+    attempt = log.new_attempt()
+    log.commit(1, attempt, {"t": log.write(spark.createDataFrame([("a", 99)], schema), "t", 1, attempt)})
+    got = sorted(tuple(r) for r in log.read_keyed("t", schema, ["k"]).collect())
+    assert got == [("a", 2), ("b", 1), ("c", 3)]
