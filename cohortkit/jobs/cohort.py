@@ -136,6 +136,9 @@ def patient_master_multi_site(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 PATIENTS_CLEAN_SQL = _q.CLEAN_A
+PATIENTS_CLEAN_NAN_COMPAT_SQL = _q.first_per_patient(
+    _q.clean_rows("patient_extract", _q.PATIENT_HEADERS_A, nan_compat=True)
+)
 ENCOUNTER_SUMMARY_SQL = _q.SUMMARY_A
 ENCOUNTER_SUMMARY_ALT_SITE_SQL = _q.SUMMARY_B
 PATIENT_MASTER_SQL = _q.MASTER_A

@@ -102,14 +102,28 @@ CLEAN_COLS = (
 )
 
 
-def clean_rows(table: str, h: dict) -> str:
+# Cell texts older CSV readers turned into a missing value.
+READER_NA_TOKENS = (
+    "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
+    "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+)
+
+
+def nan_text(x: str) -> str:
+    return f"(CASE WHEN {x} IS NULL OR {x} IN ({READER_NA_TOKENS}) THEN 'nan' ELSE {x} END)"
+
+
+def clean_rows(table: str, h: dict, nan_compat: bool = False) -> str:
     """SELECT of every patient row cleaned, with the extract-order columns."""
 
     def cat(name):
-        return "'Missing'" if h[name] is None else clean(h[name])
+        if h[name] is None:
+            return "'Missing'"
+        return clean(nan_text(h[name])) if nan_compat else clean(h[name])
 
+    pid = trim(nan_text(h["patient_id"])) if nan_compat else trim(h["patient_id"])
     return (
-        f"SELECT extracted_at, src_file, src_line, {trim(h['patient_id'])} AS patient_id, "
+        f"SELECT extracted_at, src_file, src_line, {pid} AS patient_id, "
         f"{cat('portal_status')} AS portal_status, {cat('birth_year_bin')} AS birth_year_bin, "
         f"{smoking(h['smoking_status'])} AS smoking_status, {smoking(h['smoking_status'])} AS smoking_group, "
         f"{cat('omb_race')} AS omb_race, {cat('omb_ethnicity')} AS omb_ethnicity, "

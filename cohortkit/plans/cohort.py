@@ -51,12 +51,15 @@ MASTER_COLUMNS = CLEAN_COLUMNS + ("encounter_count", "last_encounter_date", "enc
 DIMENSIONS = ("birth_year_bin", "omb_race", "omb_ethnicity", "smoking_group", "sex_assigned_at_birth")
 
 
-def clean_patient_rows(raw: DataFrame, source: str = "patients", nan_compat_mode: bool = False) -> DataFrame:
+def clean_patient_rows(
+    raw: DataFrame, source: str = "patients", nan_compat_mode: bool = False, extra: dict | None = None
+) -> DataFrame:
     """Every patient row cleaned, not yet deduplicated, with the extract-order
     columns kept in front.
 
     ``nan_compat_mode`` reproduces the older CSV-reader output in which null
-    cells and the reader's NA tokens come out as the text ``nan``.
+    cells and the reader's NA tokens come out as the text ``nan``. ``extra``
+    adds more columns (name -> Column over ``raw``) after the standard ones.
     """
     require_columns(raw, PATIENT_FIELDS, source)
     m = match_fields(raw.columns, PATIENT_FIELDS)
@@ -86,6 +89,7 @@ def clean_patient_rows(raw: DataFrame, source: str = "patients", nan_compat_mode
         category("first_race").alias("first_race"),
         category("sex_assigned_at_birth").alias("sex_assigned_at_birth"),
         activation_flag(col["portal_status"]).alias("activated_flag"),
+        *[c.alias(name) for name, c in (extra or {}).items()],
     )
 
 

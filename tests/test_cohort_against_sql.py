@@ -7,6 +7,7 @@ from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (J.patients_clean, J.PATIENTS_CLEAN_SQL),
+    (J.patients_clean_nan_compat, J.PATIENTS_CLEAN_NAN_COMPAT_SQL),
     (J.encounter_summary, J.ENCOUNTER_SUMMARY_SQL),
     (J.encounter_summary_alt_site, J.ENCOUNTER_SUMMARY_ALT_SITE_SQL),
     (J.patient_master, J.PATIENT_MASTER_SQL),
