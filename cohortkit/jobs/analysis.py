@@ -166,7 +166,8 @@ RATE_GAP_VS_OVERALL_SQL = (
 
 AGE_STANDARDIZED_RATE_BY_RACE_SQL = (
     "SELECT omb_race, sum(n)::BIGINT AS n, sum(k)::DOUBLE / sum(m)::DOUBLE AS crude_rate, "
-    "sum(w::DOUBLE * (k::DOUBLE / m::DOUBLE)) / sum(w)::DOUBLE AS adjusted_rate FROM ("
+    "list_reduce(list(w::DOUBLE * (k::DOUBLE / m::DOUBLE) ORDER BY birth_year_bin), lambda a, b: a + b) "
+    "/ sum(w)::DOUBLE AS adjusted_rate FROM ("
     "SELECT omb_race, birth_year_bin, count(patient_id) AS n, sum(activated_flag) AS k, count(*) AS m "
     f"FROM ({_q.CLEAN_A}) GROUP BY ALL) c JOIN ("
     f"SELECT birth_year_bin, count(*) AS w FROM ({_q.CLEAN_A}) GROUP BY ALL) b USING (birth_year_bin) GROUP BY omb_race"

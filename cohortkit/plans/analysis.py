@@ -64,7 +64,10 @@ def age_standardized_rate_by_race(master: DataFrame) -> DataFrame:
 
     adjusted = sum_b w_b * rate(r, b) / sum_b w_b over the bins where race r
     has rows, with w_b the share of all rows in bin b. The common total
-    cancels, so bin row counts serve as weights.
+    cancels, so bin row counts serve as weights. The weighted sum is folded
+    over the race's bins in label order (one short list per race, at most one
+    entry per bin), so the floating-point result does not depend on how
+    partial sums were combined.
     """
     cells = master.groupBy("omb_race", "birth_year_bin").agg(
         F.count("patient_id").alias("_n"),
@@ -73,12 +76,15 @@ def age_standardized_rate_by_race(master: DataFrame) -> DataFrame:
     )
     bins = master.groupBy("birth_year_bin").agg(F.count(F.lit(1)).alias("_w"))
     joined = cells.join(bins, "birth_year_bin")
-    cell_rate = F.col("_k").cast("double") / F.col("_m").cast("double")
-    return joined.groupBy("omb_race").agg(
+    term = F.col("_w").cast("double") * (F.col("_k").cast("double") / F.col("_m").cast("double"))
+    per_race = joined.groupBy("omb_race").agg(
         F.sum("_n").cast("bigint").alias("n"),
         (F.sum("_k").cast("double") / F.sum("_m").cast("double")).alias("crude_rate"),
-        (F.sum(F.col("_w").cast("double") * cell_rate) / F.sum(F.col("_w")).cast("double")).alias("adjusted_rate"),
+        F.array_sort(F.collect_list(F.struct("birth_year_bin", term.alias("t")))).alias("_terms"),
+        F.sum("_w").cast("double").alias("_wsum"),
     )
+    weighted = F.aggregate("_terms", F.lit(0.0), lambda acc, x: acc + x["t"])
+    return per_race.select("omb_race", "n", "crude_rate", (weighted / F.col("_wsum")).alias("adjusted_rate"))
 
 
 def rate_confidence_intervals(master: DataFrame) -> DataFrame:
