@@ -9,32 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.jobs import inputs
 from cohortkit.jobs import sql_common as _q
 from cohortkit.plans import analysis as A
-from cohortkit.plans import cohort as plan
 from cohortkit.plans import utilization as U
-from cohortkit.sources.extracts import ENCOUNTER_EXTRACT, ENCOUNTER_FIELDS, PATIENT_EXTRACT, read_extract
-from cohortkit.sources.headers import match_fields, require_columns
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
-
-
-def _master(spark: SparkSession, data_dir: str) -> DataFrame:
-    encs = read_extract(spark, data_dir, ENCOUNTER_EXTRACT)
-    return plan.patient_master(_clean(spark, data_dir), plan.encounter_summary(encs, ENCOUNTER_EXTRACT))
-
-
-def _encounters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    raw = read_extract(spark, data_dir, ENCOUNTER_EXTRACT)
-    require_columns(raw, ENCOUNTER_FIELDS, ENCOUNTER_EXTRACT)
-    return raw, match_fields(raw.columns, ENCOUNTER_FIELDS)
-
-
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw, m = _encounters(spark, data_dir)
-    return U.visits(raw, m["patient_id"], m["enc_date"])
+_clean = inputs.clean_patients
+_master = inputs.master
+_encounters = inputs.encounters
+_visits = inputs.visits
 
 
 def rates_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,16 +56,21 @@ def run_cohort_job(
     run_id = new_run_id()
     summary_files = fmt == "csv"
 
-    clean = _write_and_reload(spark, patients_clean(patients), output_path(out_dir, "patients_clean", run_id), fmt)
+    schemas = {}
+    clean_df = patients_clean(patients)
+    schemas["patients_clean"] = clean_df.schema.json()
+    clean = _write_and_reload(spark, clean_df, output_path(out_dir, "patients_clean", run_id), fmt)
     summary = encounter_summary(encounters) if use_encounters else None
-    master = _write_and_reload(
-        spark, patient_master(clean, summary), output_path(out_dir, "patient_master", run_id), fmt
-    )
+    master_df = patient_master(clean, summary)
+    schemas["patient_master"] = master_df.schema.json()
+    master = _write_and_reload(spark, master_df, output_path(out_dir, "patient_master", run_id), fmt)
 
     for name, dim in SUMMARY_DIMENSIONS.items():
-        write_output(summary_by(master, dim), output_path(out_dir, name, run_id), fmt, single_file=summary_files)
+        summary_df = summary_by(master, dim)
+        schemas[name] = summary_df.schema.json()
+        write_output(summary_df, output_path(out_dir, name, run_id), fmt, single_file=summary_files)
 
-    commit(spark, out_dir, run_id, list(OUTPUT_NAMES), fmt)
+    commit(spark, out_dir, run_id, list(OUTPUT_NAMES), fmt, schemas)
     return read_output(spark, out_dir, "patient_master")
 
 
