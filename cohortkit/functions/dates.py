@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Accepted visit-date formats (Spark datetime patterns), in priority order.
@@ -19,13 +19,26 @@ DATE_FORMATS = (
 )
 
 
+# Session time zones without daylight-saving gaps: in these the parsed
+# instant converts back to exactly the wall-clock time that was written.
+UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Universal", "Zulu"}
+
+
+def _session_in_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in UTC_ZONES
+
+
 def _parse_one(c: Column, fmt: str) -> Column:
     # try_to_timestamp checks that the whole text fits and is a real calendar
-    # date and time; to_timestamp_ntz then reads the wall-clock value without
-    # passing through the session time zone.
-    return F.when(
-        F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt))
-    )
+    # date and time, and parses it in the session time zone. In UTC the cast
+    # to timestamp_ntz returns the written wall-clock value. Elsewhere a
+    # written time inside a daylight-saving gap would shift, so valid text is
+    # read again with to_timestamp_ntz, which never passes through a zone.
+    parsed = F.try_to_timestamp(c, F.lit(fmt))
+    if _session_in_utc():
+        return parsed.cast("timestamp_ntz")
+    return F.when(parsed.isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
 def _first_of(c: Column, fmts: list[str]) -> Column:
