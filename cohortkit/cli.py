@@ -14,6 +14,7 @@ import argparse
 from cohortkit.plans.job import run_cohort_job
 from cohortkit.session import build_session
 from cohortkit.sources.csv import read_raw_csv
+from cohortkit.sources.extracts import read_optional
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,7 +29,11 @@ def main(argv: list[str] | None = None) -> None:
     a = p.parse_args(argv)
     spark = build_session(a.master)
     read = (lambda path: read_raw_csv(spark, path)) if a.csv else spark.read.parquet
-    encounters = read(a.encounters) if a.encounters else None
+    encounters = None
+    if a.encounters:
+        encounters = read_optional(spark, a.encounters, not a.no_encounters, read)
+        if encounters is None and not a.no_encounters:
+            print(f"encounter input {a.encounters} not found; building the master from patients only")
     master = run_cohort_job(
         spark, read(a.patients), a.out, encounters, include_encounters=not a.no_encounters, fmt=a.format
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def attach_rollup(entities: DataFrame, rollup: DataFrame, key: str) -> DataFrame:
@@ -17,3 +18,37 @@ def attach_rollup(entities: DataFrame, rollup: DataFrame, key: str) -> DataFrame
     have.
     """
     return entities.join(rollup, on=key, how="left")
+
+
+def join_splitting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str, how: str = "left", min_share: float = 0.01
+) -> DataFrame:
+    """Join fact rows to a lookup that is unique per key, with hot keys split off.
+
+    Keys holding at least ``min_share`` of the rows (a placeholder id can hold
+    a third of them) would land in one shuffle partition. They are found from
+    a partial-aggregated count per key; there are at most ``1 / min_share`` of
+    them, so their lookup rows (one per key) are broadcast and joined to the
+    hot rows without a shuffle, while all other rows take the ordinary
+    shuffle join. Null keys go with the other rows.
+    """
+    total = rows.count()
+    if total == 0:
+        return rows.join(lookup, rows[row_key] == lookup[lookup_key], how)
+    counts = rows.groupBy(row_key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = [
+        r[0]
+        for r in counts.where((F.col("_n") >= F.lit(min_share * total)) & F.col(row_key).isNotNull())
+        .select(row_key)
+        .limit(int(1 / min_share) + 1)
+        .collect()
+    ]
+    if not hot:
+        return rows.join(lookup, rows[row_key] == lookup[lookup_key], how)
+    is_hot = F.coalesce(rows[row_key].isin(hot), F.lit(False))
+    hot_rows = rows.where(is_hot)
+    cold_rows = rows.where(~is_hot)
+    hot_lookup = F.broadcast(lookup.where(lookup[lookup_key].isin(hot)))
+    hot_part = hot_rows.join(hot_lookup, hot_rows[row_key] == hot_lookup[lookup_key], how)
+    cold_part = cold_rows.join(lookup, cold_rows[row_key] == lookup[lookup_key], how)
+    return hot_part.unionByName(cold_part)

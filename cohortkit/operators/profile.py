@@ -85,3 +85,19 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.min("len").cast("int").alias("min_length"),
         F.max("len").cast("int").alias("max_length"),
     )
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The sorted non-null values of a column."""
+    return df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+
+
+def table_shape(df: DataFrame, stage: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """One row: the stage name, its row count and its column count (helper
+    columns in ``exclude`` not counted)."""
+    n_cols = len([c for c in df.columns if c not in exclude])
+    return df.agg(
+        F.lit(stage).alias("stage"),
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.lit(n_cols).cast("int").alias("n_columns"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import normalize_key, parse_timestamp
+from cohortkit.operators.joins import join_splitting_hot_keys
 
 CONFLICT_FIELDS = (
     "portal_status",
@@ -53,12 +54,12 @@ def quarantine_reasons(raw: DataFrame, id_header: str, date_header: str, clean:
     when usable): null_id, orphan_id, bad_date.
 
     The id lookup joins each row to the distinct cleaned ids. A placeholder id
-    can hold a large share of all rows; adaptive execution splits such a
-    skewed partition of the row side across tasks.
+    can hold a large share of all rows, so hot ids are split off and joined
+    against a broadcast of their own lookup rows.
     """
     ids = clean.select("patient_id").where(F.col("patient_id").isNotNull()).withColumn("_known", F.lit(True))
     rows = raw.withColumn("_pid", normalize_key(raw[id_header]))
-    joined = rows.join(ids, rows["_pid"] == ids["patient_id"], "left")
+    joined = join_splitting_hot_keys(rows, ids, "_pid", "patient_id", "left")
     d = joined[date_header]
     reason = (
         F.when(joined["_pid"].isNull() | (joined["_pid"] == ""), F.lit("null_id"))

@@ -9,6 +9,7 @@ landed twice, so whole rows can repeat.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.sources.headers import Field
@@ -57,3 +58,19 @@ def fields_for(table: str) -> tuple[Field, ...]:
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one landed extract table (Parquet) from ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+
+
+def read_optional(spark: SparkSession, path: str, enabled: bool = True, reader=None) -> DataFrame | None:
+    """The input at ``path`` when ``enabled`` and it exists, else None.
+
+    Only a missing path is treated as absent (on any Spark file system);
+    every other read error is raised.
+    """
+    if not enabled:
+        return None
+    try:
+        return reader(path) if reader else spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

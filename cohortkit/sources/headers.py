@@ -85,3 +85,10 @@ def conform(
         *[df[k] for k in keep],
         *[field_column(df, matched[f.name]).alias(f.name) for f in fields],
     )
+
+
+def fill_absent_columns(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Add a constant column for each name in ``defaults`` that ``df`` lacks,
+    so the output schema does not depend on which optional headers matched."""
+    missing = {name: F.lit(v) for name, v in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df

@@ -57,3 +57,20 @@ def test_no_python_in_hot_path(spark, job):
 def test_patient_scan_is_pruned(spark):
     plan = _plan(cohort.summary_race(spark, sf_dir("sf0.001")))
     assert "Notes" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_hot_key_join_splits_and_keeps_every_row(spark, no_broadcast):
+    from pyspark.sql import functions as F
+
+    from cohortkit.operators.joins import join_splitting_hot_keys
+
+    # made-up facts: key 'hot' holds most rows, one key is null, one unknown
+    facts = spark.createDataFrame(
+        [("hot", i) for i in range(50)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)], "k string, v int"
+    )
+    lookup = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B")], "id string, name string")
+    got = join_splitting_hot_keys(facts, lookup, "k", "id", "left", min_share=0.1)
+    want = facts.join(lookup, facts["k"] == lookup["id"], "left")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert "BroadcastHashJoin" in _plan(got) and "SortMergeJoin" in _plan(got)
+    assert got.where(F.col("k") == "hot").count() == 50
