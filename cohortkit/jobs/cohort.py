@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cohortkit.jobs import sql_common as _q
 from cohortkit.plans import cohort as plan
 from cohortkit.plans.job import run_cohort_job
 from cohortkit.session import work_dir
+from cohortkit.sources.outputs import publish
 from cohortkit.sources.extracts import (
     ENCOUNTER_EXTRACT,
     ENCOUNTER_EXTRACT_ALT,
@@ -18,6 +21,9 @@ from cohortkit.sources.extracts import (
 )
 
 
+log = logging.getLogger(__name__)
+
+
 def _clean(spark: SparkSession, data_dir: str, table: str = PATIENT_EXTRACT) -> DataFrame:
     return plan.patients_clean(read_extract(spark, data_dir, table), table)
 
@@ -27,8 +33,22 @@ def _summary(spark: SparkSession, data_dir: str, table: str = ENCOUNTER_EXTRACT)
 
 
 def patients_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site A patients cleaned into one row per patient."""
-    return _clean(spark, data_dir)
+    """Site A patients cleaned into one row per patient.
+
+    Checks the mandatory headers before any row is read, publishes the table
+    and a dedup report (rows before, after and dropped) under the shared work
+    folder, logs the report, and returns the published table.
+    """
+    raw = read_extract(spark, data_dir, PATIENT_EXTRACT)
+    clean = plan.patients_clean(raw, PATIENT_EXTRACT)
+    report = raw.agg(F.count(F.lit(1)).cast("bigint").alias("rows_before"))
+    published = publish(spark, work_dir(spark, "patients_clean"), {"patients_clean": clean})
+    after = published["patients_clean"].count()
+    before = report.first()["rows_before"]
+    dedup = spark.createDataFrame([(before, after, before - after)], "rows_before bigint, rows_after bigint, rows_dropped bigint")
+    publish(spark, work_dir(spark, "patients_clean"), {"dedup_report": dedup})
+    log.info("patients_clean: %d rows before dedup, %d after, %d dropped", before, after, before - after)
+    return published["patients_clean"]
 
 
 def patients_clean_nan_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +70,23 @@ def encounter_summary_alt_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site A patient master with encounters switched on."""
-    return plan.patient_master(_clean(spark, data_dir), _summary(spark, data_dir))
+    """Site A patient master with encounters switched on; published under the
+    shared work folder and returned as published."""
+    master = plan.patient_master(_clean(spark, data_dir), _summary(spark, data_dir))
+    return publish(spark, work_dir(spark, "patient_master"), {"patient_master": master})["patient_master"]
 
 
 def patient_master_without_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master with the encounter step off: the clean patient table."""
-    return plan.patient_master(_clean(spark, data_dir), None)
+    """The job as shipped, with the encounter step off: patients_clean and
+    patient_master (the same table) are both published; no encounter input is
+    read."""
+    return run_cohort_job(
+        spark,
+        read_extract(spark, data_dir, PATIENT_EXTRACT),
+        work_dir(spark, "patient_master_without_encounters"),
+        None,
+        include_encounters=False,
+    )
 
 
 def _ranked(spark: SparkSession, data_dir: str, dim: str) -> DataFrame:
@@ -66,19 +96,24 @@ def _ranked(spark: SparkSession, data_dir: str, dim: str) -> DataFrame:
     return plan.summary_by(_clean(spark, data_dir), dim)
 
 
+def _published_summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    summary = _ranked(spark, data_dir, plan.SUMMARY_DIMENSIONS[name])
+    return publish(spark, work_dir(spark, name), {name: summary})[name].orderBy("position")
+
+
 def summary_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activation rate per birth-year bin, highest first."""
-    return _ranked(spark, data_dir, "birth_year_bin")
+    """Activation rate per birth-year bin, highest first; published as its own output."""
+    return _published_summary(spark, data_dir, "summary_age")
 
 
 def summary_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activation rate per race category, highest first."""
-    return _ranked(spark, data_dir, "omb_race")
+    """Activation rate per race category, highest first; published as its own output."""
+    return _published_summary(spark, data_dir, "summary_race")
 
 
 def summary_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activation rate per smoking group, highest first."""
-    return _ranked(spark, data_dir, "smoking_group")
+    """Activation rate per smoking group, highest first; published as its own output."""
+    return _published_summary(spark, data_dir, "summary_smoking")
 
 
 def summary_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
