@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from cohortkit.jobs import analysis, audits, cohort
+from cohortkit.jobs import analysis, audits, cohort, inputs
 from tests.conftest import sf_dir
 
 
@@ -40,7 +40,7 @@ def test_encounter_summary_is_one_partial_aggregate_and_one_shuffle(spark):
 
 
 def test_patient_master_join_reuses_the_aggregates_partitioning(spark, no_broadcast):
-    plan = _plan(cohort.patient_master(spark, sf_dir("sf0.001")))
+    plan = _plan(inputs.master(spark, sf_dir("sf0.001")))
     assert "SortMergeJoin" in plan
     assert _shuffles(plan) == 2
     assert "Python" not in plan
@@ -48,14 +48,14 @@ def test_patient_master_join_reuses_the_aggregates_partitioning(spark, no_broadc
 
 @pytest.mark.parametrize(
     "job",
-    [cohort.patients_clean, cohort.summary_smoking, analysis.rates_by_dimension, audits.extract_profile, analysis.department_activation_reach],
+    [inputs.clean_patients, analysis.rates_by_dimension, audits.extract_profile, analysis.department_activation_reach],
 )
 def test_no_python_in_hot_path(spark, job):
     assert "Python" not in _plan(job(spark, sf_dir("sf0.001")))
 
 
 def test_patient_scan_is_pruned(spark):
-    plan = _plan(cohort.summary_race(spark, sf_dir("sf0.001")))
+    plan = _plan(cohort._ranked(spark, sf_dir("sf0.001"), "omb_race"))
     assert "Notes" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
