@@ -15,108 +15,102 @@ from cohortkit.plans import analysis as A
 from cohortkit.plans import utilization as U
 
 
-_clean = inputs.clean_patients
-_master = inputs.master
-_encounters = inputs.encounters
-_visits = inputs.visits
-
-
 def rates_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation rate for every value of the five characteristics."""
-    return A.dimension_rates(_clean(spark, data_dir))
+    return A.dimension_rates(inputs.clean_patients(spark, data_dir))
 
 
 def extreme_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest- and lowest-activation value of each characteristic, ties kept."""
-    return A.extremes(_clean(spark, data_dir))
+    return A.extremes(inputs.clean_patients(spark, data_dir))
 
 
 def rate_gap_vs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's rate against the overall rate and its characteristic's best."""
-    return A.rate_gap_vs_overall(_clean(spark, data_dir))
+    return A.rate_gap_vs_overall(inputs.clean_patients(spark, data_dir))
 
 
 def age_standardized_rate_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race rates adjusted to the overall birth-year mix."""
-    return A.age_standardized_rate_by_race(_clean(spark, data_dir))
+    return A.age_standardized_rate_by_race(inputs.clean_patients(spark, data_dir))
 
 
 def rate_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group rates with 95% Wilson score intervals."""
-    return A.rate_confidence_intervals(_clean(spark, data_dir))
+    return A.rate_confidence_intervals(inputs.clean_patients(spark, data_dir))
 
 
 def activation_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of activation against each characteristic."""
-    return A.activation_chi_square(_clean(spark, data_dir))
+    return A.activation_chi_square(inputs.clean_patients(spark, data_dir))
 
 
 def small_cell_suppressed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates by characteristic with groups under 11 patients suppressed."""
-    return A.small_cell_suppressed_rates(_clean(spark, data_dir))
+    return A.small_cell_suppressed_rates(inputs.clean_patients(spark, data_dir))
 
 
 def rate_by_race_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate for each race category and birth-year bin combination."""
-    return A.rate_by_race_and_age(_clean(spark, data_dir))
+    return A.rate_by_race_and_age(inputs.clean_patients(spark, data_dir))
 
 
 def rate_by_usage_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate by encounter usage band."""
-    return A.rate_by_usage_band(_master(spark, data_dir))
+    return A.rate_by_usage_band(inputs.master(spark, data_dir))
 
 
 def usage_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and share per usage band, empty bands included."""
-    return A.usage_band_distribution(spark, _master(spark, data_dir))
+    return A.usage_band_distribution(spark, inputs.master(spark, data_dir))
 
 
 def encounter_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean encounters per patient by characteristic and activation."""
-    return A.encounter_counts_by_group(_master(spark, data_dir))
+    return A.encounter_counts_by_group(inputs.master(spark, data_dir))
 
 
 def top_utilizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred patients with the most encounters."""
-    return A.top_utilizers(_master(spark, data_dir), 100)
+    return A.top_utilizers(inputs.master(spark, data_dir), 100)
 
 
 def encounter_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of encounters per patient."""
-    return U.encounter_count_quantiles(_master(spark, data_dir))
+    return U.encounter_count_quantiles(inputs.master(spark, data_dir))
 
 
 def encounter_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters and distinct patients per visit month."""
-    return U.monthly_volume(_visits(spark, data_dir))
+    return U.monthly_volume(inputs.visits(spark, data_dir))
 
 
 def approx_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters and estimated distinct patients per visit month."""
-    return U.approx_patients_per_month(_visits(spark, data_dir))
+    return U.approx_patients_per_month(inputs.visits(spark, data_dir))
 
 
 def approx_patients_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct patients per department."""
-    raw, m = _encounters(spark, data_dir)
+    raw, m = inputs.encounters(spark, data_dir)
     return U.approx_patients_by_department(raw, m["patient_id"], "DepartmentName")
 
 
 def department_activation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct known patients per department and the share activated."""
-    raw, m = _encounters(spark, data_dir)
-    return U.department_activation_reach(raw, m["patient_id"], "DepartmentName", _clean(spark, data_dir))
+    raw, m = inputs.encounters(spark, data_dir)
+    return U.department_activation_reach(raw, m["patient_id"], "DepartmentName", inputs.clean_patients(spark, data_dir))
 
 
 def encounter_type_mix_by_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit types of patients with and without an activated portal."""
-    raw, m = _encounters(spark, data_dir)
-    return U.encounter_type_mix(raw, m["patient_id"], "EncounterType", _clean(spark, data_dir))
+    raw, m = inputs.encounters(spark, data_dir)
+    return U.encounter_type_mix(raw, m["patient_id"], "EncounterType", inputs.clean_patients(spark, data_dir))
 
 
 def activation_by_first_visit_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate by the year of each patient's first recorded visit."""
-    return U.activation_by_first_visit_year(_clean(spark, data_dir), _visits(spark, data_dir))
+    return U.activation_by_first_visit_year(inputs.clean_patients(spark, data_dir), inputs.visits(spark, data_dir))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -6,8 +6,9 @@ state in ``<root>/_checkpoint`` and writes its tables through a
 resumes where it stopped: files already processed are not read again, and a
 micro-batch interrupted before its commit is redone without double counting.
 By default a run processes everything that has landed and stops
-(``availableNow``); pass ``trigger={"processingTime": "5 minutes"}`` to keep it
-running.
+(``availableNow``), which suits scheduled catch-up runs. With
+``trigger={"processingTime": "5 minutes"}`` the call keeps running until the
+query is stopped (for example through ``spark.streams``).
 """
 
 from __future__ import annotations
