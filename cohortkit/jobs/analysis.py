@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.jobs import inputs
 from cohortkit.jobs import sql_common as _q
 from cohortkit.plans import analysis as A
+from cohortkit.plans import cohort as plan
+from cohortkit.plans import transitions as T
 from cohortkit.plans import utilization as U
+from cohortkit.sources.extracts import PATIENT_EXTRACT, read_extract
 
 
 def rates_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +116,12 @@ def activation_by_first_visit_year(spark: SparkSession, data_dir: str) -> DataFr
     return U.activation_by_first_visit_year(inputs.clean_patients(spark, data_dir), inputs.visits(spark, data_dir))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portal-status changes between consecutive extracts of each patient."""
+    rows = plan.clean_patient_rows(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
+    return T.status_transitions(rows)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _DIMS = ("birth_year_bin", "omb_race", "omb_ethnicity", "smoking_group", "sex_assigned_at_birth")
@@ -223,3 +232,12 @@ ACTIVATION_BY_FIRST_VISIT_YEAR_SQL = (
     f"SELECT patient_id, min(visit_time) AS first_visit FROM ({_VISITS}) WHERE patient_id IS NOT NULL GROUP BY 1) f "
     "ON c.patient_id = f.patient_id GROUP BY 1"
 )
+
+STATUS_TRANSITIONS_SQL = (
+    "SELECT portal_status AS from_status, next_status AS to_status, count(*)::BIGINT AS transitions, "
+    "count(DISTINCT patient_id)::BIGINT AS patients FROM ("
+    "SELECT patient_id, portal_status, lead(portal_status) OVER (PARTITION BY patient_id "
+    "ORDER BY extracted_at, src_file, src_line) AS next_status FROM ("
+    f"SELECT DISTINCT ON (src_file, src_line) * FROM ({_q.clean_rows('patient_extract', _q.PATIENT_HEADERS_A)}) "
+    "WHERE patient_id IS NOT NULL)) WHERE next_status IS NOT NULL GROUP BY ALL"
+)

@@ -128,3 +128,23 @@ def test_top_utilizers_is_a_prefix_of_the_full_order(spark):
     assert [r["position"] for r in got] == list(range(1, len(got) + 1))
     keys = [(-r["encounter_count"], r["patient_id"]) for r in got]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_status_transitions_match_sql(spark, folder):
+    d = sf_dir(folder)
+    assert_matches_sql(A.status_transitions(spark, d), d, A.STATUS_TRANSITIONS_SQL)
+
+
+def test_consecutive_pairs_stitch_chunks_of_a_hot_key(spark):
+    from cohortkit.operators.sequence import consecutive_pairs
+
+    # made-up sequences: key 'hot' has 60 rows spread over several chunks
+    rows = [("hot", i, f"s{i % 4}") for i in range(60)] + [("a", 1, "x"), ("a", 2, "y"), ("b", 5, "z")]
+    df = spark.createDataFrame(rows, "k string, o int, v string")
+    got = sorted(tuple(r) for r in consecutive_pairs(df, "k", ["o"], "v", partitions=7).collect())
+    want = []
+    for key in ("hot", "a", "b"):
+        seq = sorted((o, v) for k, o, v in rows if k == key)
+        want += [(key, a[1], b[1]) for a, b in zip(seq, seq[1:])]
+    assert got == sorted(want)
