@@ -122,6 +122,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.status_transitions(rows)
 
 
+def activation_by_extract_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort activation as it stood at the end of each extract month."""
+    rows = plan.clean_patient_rows(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
+    return T.activation_by_extract_month(rows)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _DIMS = ("birth_year_bin", "omb_race", "omb_ethnicity", "smoking_group", "sex_assigned_at_birth")
@@ -241,3 +247,15 @@ STATUS_TRANSITIONS_SQL = (
     f"SELECT DISTINCT ON (src_file, src_line) * FROM ({_q.clean_rows('patient_extract', _q.PATIENT_HEADERS_A)}) "
     "WHERE patient_id IS NOT NULL)) WHERE next_status IS NOT NULL GROUP BY ALL"
 )
+
+ACTIVATION_BY_EXTRACT_MONTH_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (src_file, src_line) patient_id, extracted_at, src_file, src_line, activated_flag, "
+    "CAST(date_trunc('month', timezone('UTC', extracted_at)) AS DATE) AS month "
+    f"FROM ({_q.clean_rows('patient_extract', _q.PATIENT_HEADERS_A)}) WHERE patient_id IS NOT NULL), "
+    "m AS (SELECT DISTINCT month FROM r), "
+    "latest AS (SELECT m.month, r.patient_id, r.activated_flag FROM m JOIN r ON r.month <= m.month "
+    "QUALIFY row_number() OVER (PARTITION BY m.month, r.patient_id "
+    "ORDER BY r.extracted_at DESC, r.src_file DESC, r.src_line DESC) = 1) "
+    "SELECT month, count(*)::BIGINT AS patients, sum(activated_flag)::BIGINT AS activated, "
+    "sum(activated_flag)::DOUBLE / count(*)::DOUBLE AS activation_rate FROM latest GROUP BY month"
+)

@@ -148,3 +148,9 @@ def test_consecutive_pairs_stitch_chunks_of_a_hot_key(spark):
         seq = sorted((o, v) for k, o, v in rows if k == key)
         want += [(key, a[1], b[1]) for a, b in zip(seq, seq[1:])]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_activation_by_extract_month_matches_sql(spark, folder):
+    d = sf_dir(folder)
+    assert_matches_sql(A.activation_by_extract_month(spark, d), d, A.ACTIVATION_BY_EXTRACT_MONTH_SQL)
