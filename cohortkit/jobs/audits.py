@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.jobs import sql_common as _q
 from cohortkit.plans import cohort as plan
+from cohortkit.operators.profile import distinct_values, table_shape
 from cohortkit.plans import linkage, quality
 from cohortkit.session import work_dir
 from cohortkit.sources.extracts import (
@@ -65,22 +66,15 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     encs = read_extract(spark, data_dir, ENCOUNTER_EXTRACT)
     clean = plan.patients_clean(pats, PATIENT_EXTRACT)
     master = plan.patient_master(clean, plan.encounter_summary(encs, ENCOUNTER_EXTRACT))
-    matched_p = sum(v is not None for v in match_fields(pats.columns, PATIENT_FIELDS).values())
-    matched_e = sum(v is not None for v in match_fields(encs.columns, ENCOUNTER_FIELDS).values())
-
-    def shape(stage: str, df: DataFrame, n_cols: int) -> DataFrame:
-        return df.agg(
-            F.lit(stage).alias("stage"),
-            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.lit(n_cols).cast("int").alias("n_columns"),
-        )
-
+    # Raw extracts count only the headers that feed a canonical field.
+    raw_p = pats.select(*[h for h in match_fields(pats.columns, PATIENT_FIELDS).values() if h])
+    raw_e = encs.select(*[h for h in match_fields(encs.columns, ENCOUNTER_FIELDS).values() if h])
     return _union(
         [
-            shape("raw_patients", pats, matched_p),
-            shape("patients_clean", clean, len(clean.columns)),
-            shape("raw_encounters", encs, matched_e),
-            shape("patient_master", master, len(master.columns)),
+            table_shape(raw_p, "raw_patients"),
+            table_shape(clean, "patients_clean"),
+            table_shape(raw_e, "raw_encounters"),
+            table_shape(master, "patient_master"),
         ]
     )
 
@@ -88,7 +82,7 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoking_group_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoking groups present after cleaning and dedup, ascending."""
     clean = plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
-    return clean.select("smoking_group").where(F.col("smoking_group").isNotNull()).distinct().orderBy("smoking_group")
+    return distinct_values(clean, "smoking_group")
 
 
 def id_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
