@@ -31,9 +31,14 @@ BASE_SCHEMA = "name string, batch_id bigint, committed_at timestamp_ntz, path st
 
 
 class BatchLog:
+    """The commit log of one streaming job. One job writes to a root at a
+    time; the log is read from storage once per process and then kept
+    current in memory as batches commit."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: dict[int, dict[str, str]] | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -51,31 +56,35 @@ class BatchLog:
         return p
 
     def commit(self, batch_id: int, attempt: str, outputs: dict[str, str]) -> None:
+        committed = self._load()
         record = self.spark.createDataFrame(
             [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), attempt, outputs)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        committed.setdefault(batch_id, dict(outputs))
 
-    def commits(self) -> list:
-        """First committed attempt of each batch, ascending batch id. One small
-        record per micro-batch reaches the driver."""
+    def _load(self) -> dict[int, dict[str, str]]:
+        """First committed attempt of each batch, read from storage once. One
+        small record per micro-batch reaches the driver."""
+        if self._commits is not None:
+            return self._commits
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            first = Window.partitionBy("batch_id").orderBy("committed_at", "attempt")
+            rows = log.withColumn("_r", F.row_number().over(first)).where("_r = 1").select("batch_id", "outputs").collect()
         except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return []  # nothing committed yet
-            raise
-        first = Window.partitionBy("batch_id").orderBy("committed_at", "attempt")
-        return (
-            log.withColumn("_r", F.row_number().over(first))
-            .where("_r = 1")
-            .orderBy("batch_id")
-            .select("batch_id", "outputs")
-            .collect()
-        )
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []  # nothing committed yet
+        self._commits = {r["batch_id"]: dict(r["outputs"] or {}) for r in rows}
+        return self._commits
+
+    def commits(self) -> list[tuple[int, dict[str, str]]]:
+        """(batch id, outputs) of every committed batch, ascending."""
+        return sorted(self._load().items())
 
     def committed_paths(self, name: str) -> list[tuple[int, str]]:
-        return [(r["batch_id"], r["outputs"][name]) for r in self.commits() if name in (r["outputs"] or {})]
+        return [(b, outputs[name]) for b, outputs in self.commits() if name in outputs]
 
     def read_append(self, name: str, schema) -> DataFrame:
         paths = [p for _, p in self.committed_paths(name)]
