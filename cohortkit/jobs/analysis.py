@@ -128,6 +128,11 @@ def activation_by_extract_month(spark: SparkSession, data_dir: str) -> DataFrame
     return T.activation_by_extract_month(rows)
 
 
+def activation_by_visit_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activation rate by days since each patient's last visit."""
+    return A.activation_by_visit_recency(inputs.master(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _DIMS = ("birth_year_bin", "omb_race", "omb_ethnicity", "smoking_group", "sex_assigned_at_birth")
@@ -259,3 +264,12 @@ ACTIVATION_BY_EXTRACT_MONTH_SQL = (
     "SELECT month, count(*)::BIGINT AS patients, sum(activated_flag)::BIGINT AS activated, "
     "sum(activated_flag)::DOUBLE / count(*)::DOUBLE AS activation_rate FROM latest GROUP BY month"
 )
+
+ACTIVATION_BY_VISIT_RECENCY_SQL = (
+    f"WITH m AS ({_q.MASTER_A}) "
+    "SELECT CASE WHEN d IS NULL THEN 'no dated visit' WHEN d <= 90 THEN '0-90 days' WHEN d <= 180 THEN '91-180 days' "
+    "WHEN d <= 365 THEN '181-365 days' WHEN d <= 730 THEN '1-2 years' ELSE 'over 2 years' END AS recency_band, "
+    f"count(patient_id)::BIGINT AS n, {_RATE} AS activation_rate FROM ("
+    "SELECT patient_id, activated_flag, (SELECT CAST(max(last_encounter_date) AS DATE) FROM m) "
+    "- CAST(last_encounter_date AS DATE) AS d FROM m) GROUP BY 1"
+)

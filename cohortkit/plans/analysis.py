@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.bands import USAGE_BAND_LABELS
+from cohortkit.functions.bands import USAGE_BAND_LABELS, bin_right_closed
 from cohortkit.operators.rates import extreme_groups, long_by_dimension, rate_by_group, rates_by_dimension
 from cohortkit.operators.stats import chi_square_by_dimension, wilson_interval
 from cohortkit.plans.cohort import DIMENSIONS
@@ -168,3 +168,24 @@ def top_utilizers(master: DataFrame, k: int = 100) -> DataFrame:
         "encounter_count",
         "activated_flag",
     )
+
+
+# Days since the last visit, as right-closed bands; patients without a dated
+# visit form their own band.
+RECENCY_BANDS = (
+    (-1, 90, "0-90 days"),
+    (90, 180, "91-180 days"),
+    (180, 365, "181-365 days"),
+    (365, 730, "1-2 years"),
+    (730, float("inf"), "over 2 years"),
+)
+NO_VISIT = "no dated visit"
+
+
+def activation_by_visit_recency(master: DataFrame) -> DataFrame:
+    """Activation rate by how long before the latest visit in the data each
+    patient was last seen. The reference day is one scalar from the master."""
+    latest = master.agg(F.max("last_encounter_date")).first()[0]
+    days = F.datediff(F.lit(latest).cast("date"), F.to_date("last_encounter_date")) if latest else F.lit(None)
+    band = F.coalesce(bin_right_closed(days, RECENCY_BANDS), F.lit(NO_VISIT))
+    return rate_by_group(master.withColumn("recency_band", band), ["recency_band"])

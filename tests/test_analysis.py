@@ -154,3 +154,9 @@ def test_consecutive_pairs_stitch_chunks_of_a_hot_key(spark):
 def test_activation_by_extract_month_matches_sql(spark, folder):
     d = sf_dir(folder)
     assert_matches_sql(A.activation_by_extract_month(spark, d), d, A.ACTIVATION_BY_EXTRACT_MONTH_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_activation_by_visit_recency_matches_sql(spark, folder):
+    d = sf_dir(folder)
+    assert_matches_sql(A.activation_by_visit_recency(spark, d), d, A.ACTIVATION_BY_VISIT_RECENCY_SQL)
