@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import fill_count, normalize_key, parse_timestamp, strip, usage_band
-from cohortkit.operators.dedup import keep_first
 from cohortkit.operators.rates import with_position
 from cohortkit.plans import cohort as plan
 from cohortkit.sources.extracts import ENCOUNTER_FIELDS, EXTRACT_ORDER
@@ -80,21 +79,31 @@ COUNTS_SCHEMA = "smoking_group string, n bigint, activated bigint, rows bigint"
 def patients_clean_stream(spark: SparkSession, patients: DataFrame, root: str, trigger: dict | None = None) -> None:
     """Build patients_clean and the smoking summary incrementally.
 
-    Per micro-batch: clean the rows, keep the first row per id within the
-    batch (extract order), drop ids the table already holds (null ids form
-    one id), append the rest, and add their counts to the smoking summary.
-    The held ids are the table itself, so they survive restarts; a replayed
-    batch finds its own ids held and adds nothing.
+    Spark's state store keeps, per trimmed id (nulls form one id), the first
+    cleaned row in extract order and the micro-batch time the id was first
+    seen (``current_timestamp()`` is fixed per micro-batch and replayed
+    identically after a restart). Each micro-batch emits the ids it touched;
+    those first seen in this batch are new patients and are appended with
+    their first row (the lowest extract position within the batch), and their
+    counts are added to the smoking summary. Rows of ids already held are
+    ignored. The work per batch is proportional to the batch, not to the
+    table, and a replayed batch is ignored by the commit log.
     """
     log = BatchLog(spark, root)
     cleaned = plan.clean_patient_rows(patients, "patients")
-    order = [c for c in EXTRACT_ORDER if c in cleaned.columns]
+    payload = [c for c in plan.CLEAN_COLUMNS if c != "patient_id"]
+    first_rows = (
+        cleaned.withColumn("_seen", F.current_timestamp())
+        .groupBy("patient_id")
+        .agg(F.min(F.struct(*EXTRACT_ORDER, *payload)).alias("_first"), F.min("_seen").alias("_first_seen"))
+        .withColumn("_now", F.current_timestamp())
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         attempt = log.new_attempt()
-        first = keep_first(batch, ["patient_id"], order).select(*plan.CLEAN_COLUMNS)
-        held = log.read_append("patients_clean", CLEAN_SCHEMA).select(F.col("patient_id").alias("_held"))
-        new = first.join(held, first["patient_id"].eqNullSafe(held["_held"]), "left_anti")
+        new = batch.where(F.col("_first_seen") == F.col("_now")).select(
+            "patient_id", *[F.col("_first")[c].alias(c) for c in payload]
+        )
         new_path = log.write(new, "patients_clean", batch_id, attempt)
         added = spark.read.parquet(new_path).groupBy("smoking_group").agg(
             F.count("patient_id").alias("n"), F.sum("activated_flag").alias("activated"), F.count(F.lit(1)).alias("rows")
@@ -108,7 +117,7 @@ def patients_clean_stream(spark: SparkSession, patients: DataFrame, root: str, t
         counts_path = log.write(counts.coalesce(1), "smoking_counts", batch_id, attempt)
         log.commit(batch_id, attempt, {"patients_clean": new_path, "smoking_counts": counts_path})
 
-    _start(cleaned, log, sink, "append", trigger)
+    _start(first_rows, log, sink, "update", trigger)
 
 
 def read_patients_clean(spark: SparkSession, root: str) -> DataFrame:
