@@ -133,6 +133,12 @@ def activation_by_visit_recency(spark: SparkSession, data_dir: str) -> DataFrame
     return A.activation_by_visit_recency(inputs.master(spark, data_dir))
 
 
+def activation_by_main_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activation rate by each patient's most-visited department."""
+    raw, m = inputs.encounters(spark, data_dir)
+    return U.activation_by_main_department(raw, m["patient_id"], "DepartmentName", inputs.clean_patients(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _DIMS = ("birth_year_bin", "omb_race", "omb_ethnicity", "smoking_group", "sex_assigned_at_birth")
@@ -273,3 +279,14 @@ ACTIVATION_BY_VISIT_RECENCY_SQL = (
     "SELECT patient_id, activated_flag, (SELECT CAST(max(last_encounter_date) AS DATE) FROM m) "
     "- CAST(last_encounter_date AS DATE) AS d FROM m) GROUP BY 1"
 )
+
+ACTIVATION_BY_MAIN_DEPARTMENT_SQL = (
+    "SELECT d.main_department, count(c.patient_id)::BIGINT AS n, "
+    "sum(c.activated_flag)::DOUBLE / count(*)::DOUBLE AS activation_rate "
+    f"FROM ({_q.CLEAN_A}) c JOIN (SELECT patient_id, department AS main_department FROM ("
+    "SELECT patient_id, department, count(*) AS k FROM ("
+    f"SELECT {_q.trim('PatientDurableKey')} AS patient_id, {_q.trim('DepartmentName')} AS department "
+    "FROM encounter_extract) WHERE patient_id IS NOT NULL GROUP BY ALL) "
+    "QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY k DESC, department ASC NULLS FIRST) = 1) d "
+    "ON c.patient_id = d.patient_id GROUP BY d.main_department"
+)

@@ -160,3 +160,9 @@ def test_activation_by_extract_month_matches_sql(spark, folder):
 def test_activation_by_visit_recency_matches_sql(spark, folder):
     d = sf_dir(folder)
     assert_matches_sql(A.activation_by_visit_recency(spark, d), d, A.ACTIVATION_BY_VISIT_RECENCY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_activation_by_main_department_matches_sql(spark, folder):
+    d = sf_dir(folder)
+    assert_matches_sql(A.activation_by_main_department(spark, d), d, A.ACTIVATION_BY_MAIN_DEPARTMENT_SQL)
