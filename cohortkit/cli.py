@@ -1,6 +1,7 @@
 """Command line for the cohort job.
 
-    spark-submit -m cohortkit.cli --patients PATH --encounters PATH --out DIR
+    spark-submit --py-files cohortkit.zip cohortkit/cli.py --patients PATH --encounters PATH --out DIR
+    python -m cohortkit.cli --master "local[8]" --patients PATH --encounters PATH --out DIR
 
 Inputs are Parquet tables or folders of headed CSV files (``--csv``). The job
 publishes patients_clean, patient_master and the three activation summaries
