@@ -20,6 +20,7 @@ Three table shapes are read from the log:
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,15 +31,26 @@ COMMIT_SCHEMA = "batch_id bigint, committed_at timestamp_ntz, attempt string, ou
 BASE_SCHEMA = "name string, batch_id bigint, committed_at timestamp_ntz, path string"
 
 
+# The commit log is written down as one snapshot file every this many batches.
+SNAPSHOT_EVERY = 100
+
+
 class BatchLog:
     """The commit log of one streaming job. One job writes to a root at a
     time; the log is read from storage once per process and then kept
-    current in memory as batches commit."""
+    current in memory as batches commit.
+
+    Commit records go to ``_commits/after=<n>``, where ``n`` is the last batch
+    of the newest log snapshot (``_commit_snapshots/upto=<n>``, one file with
+    every first-committed record up to ``n``). Loading reads that snapshot
+    and one segment, so start-up cost does not grow with the job's age.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: dict[int, dict[str, str]] | None = None
+        self._segment = -1
 
     @property
     def checkpoint(self) -> str:
@@ -55,29 +67,57 @@ class BatchLog:
         df.write.mode("errorifexists").parquet(p)
         return p
 
+    def _segment_path(self, segment: int) -> str:
+        return f"{self.root}/_commits/after={segment:020d}"
+
     def commit(self, batch_id: int, attempt: str, outputs: dict[str, str]) -> None:
         committed = self._load()
-        record = self.spark.createDataFrame(
-            [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), attempt, outputs)], COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        record = self.spark.createDataFrame([(batch_id, now, attempt, outputs)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._segment_path(self._segment))
         committed.setdefault(batch_id, dict(outputs))
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0 and batch_id > self._segment:
+            self._snapshot(batch_id)
+
+    def _snapshot(self, upto: int) -> None:
+        """Write every first-committed record up to ``upto`` as one file and
+        start a new segment after it."""
+        records = [(b, None, None, o) for b, o in sorted(self._commits.items()) if b <= upto]
+        snap = self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
+        snap.write.mode("errorifexists").json(f"{self.root}/_commit_snapshots/upto={upto:020d}")
+        self._segment = upto
+
+    def _read(self, reader) -> DataFrame | None:
+        try:
+            return reader()
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def _load(self) -> dict[int, dict[str, str]]:
-        """First committed attempt of each batch, read from storage once. One
-        small record per micro-batch reaches the driver."""
+        """First committed attempt of each batch, read from storage once: the
+        newest complete snapshot plus the segment written after it. One small
+        record per micro-batch reaches the driver."""
         if self._commits is not None:
             return self._commits
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        files = self._read(
+            lambda: self.spark.read.format("binaryFile").load(f"{self.root}/_commit_snapshots").select("path").collect()
+        )
+        uptos = [int(m.group(1)) for r in files or [] if (m := re.search(r"upto=([0-9]+)/", r["path"]))]
+        self._segment = max(uptos, default=-1)
+        committed: dict[int, dict[str, str]] = {}
+        if self._segment >= 0:
+            snap = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commit_snapshots/upto={self._segment:020d}")
+            committed = {r["batch_id"]: dict(r["outputs"] or {}) for r in snap.collect()}
+        log = self._read(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self._segment_path(self._segment)))
+        if log is not None:
             first = Window.partitionBy("batch_id").orderBy("committed_at", "attempt")
             rows = log.withColumn("_r", F.row_number().over(first)).where("_r = 1").select("batch_id", "outputs").collect()
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            rows = []  # nothing committed yet
-        self._commits = {r["batch_id"]: dict(r["outputs"] or {}) for r in rows}
-        return self._commits
+            for r in rows:
+                committed.setdefault(r["batch_id"], dict(r["outputs"] or {}))
+        self._commits = committed
+        return committed
 
     def commits(self) -> list[tuple[int, dict[str, str]]]:
         """(batch id, outputs) of every committed batch, ascending."""

@@ -91,3 +91,20 @@ def test_keyed_table_reads_the_same_after_compaction(spark):
     log.commit(1, attempt, {"t": log.write(spark.createDataFrame([("a", 99)], schema), "t", 1, attempt)})
     got = sorted(tuple(r) for r in log.read_keyed("t", schema, ["k"]).collect())
     assert got == [("a", 2), ("b", 1), ("c", 3)]
+
+
+def test_commit_log_snapshots_keep_every_batch(spark, monkeypatch):
+    import tempfile as _t
+
+    from cohortkit.streaming import batchlog
+
+    monkeypatch.setattr(batchlog, "SNAPSHOT_EVERY", 3)
+    root = _t.mkdtemp(prefix="batchlog-snap-")
+    log = batchlog.BatchLog(spark, root)
+    for i in range(8):
+        log.commit(i, log.new_attempt(), {"t": f"p{i}"})
+    # a replay of batch 1 after its snapshot must not replace the first commit
+    log.commit(1, log.new_attempt(), {"t": "replayed"})
+    fresh = batchlog.BatchLog(spark, root)
+    assert fresh.commits() == [(i, {"t": f"p{i}"}) for i in range(8)]
+    assert os.path.isdir(os.path.join(root, "_commit_snapshots"))
