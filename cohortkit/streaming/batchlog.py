@@ -127,11 +127,20 @@ class BatchLog:
         return [(b, outputs[name]) for b, outputs in self.commits() if name in outputs]
 
     def read_append(self, name: str, schema) -> DataFrame:
-        paths = [p for _, p in self.committed_paths(name)]
+        """Every committed batch of an append table: the newest base plus the
+        batches committed after it."""
+        base = self._latest_base(name)
+        base_batch = base[0] if base else -1
+        paths = ([base[1]] if base else []) + [p for b, p in self.committed_paths(name) if b > base_batch]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def compact_append(self, name: str, schema, batch_id: int) -> None:
+        """Rewrite an append table as of ``batch_id`` as one base, so reads
+        list a bounded number of folders."""
+        self._write_base(name, batch_id, self.read_append(name, schema))
+
     def read_snapshot(self, name: str, schema) -> DataFrame:
         paths = self.committed_paths(name)
         if not paths:
@@ -181,8 +190,11 @@ class BatchLog:
     def compact(self, name: str, schema, keys: list[str], batch_id: int) -> None:
         """Write the merged table as of ``batch_id`` as a new base. A base is
         an exact copy of what reads return, so writing it twice is harmless."""
+        self._write_base(name, batch_id, self.read_keyed(name, schema, keys))
+
+    def _write_base(self, name: str, batch_id: int, df: DataFrame) -> None:
         path = f"{self.root}/{name}/base={batch_id:020d}/attempt={self.new_attempt()}"
-        self.read_keyed(name, schema, keys).write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame(
             [(name, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), path)], BASE_SCHEMA
         )

@@ -116,6 +116,8 @@ def patients_clean_stream(spark: SparkSession, patients: DataFrame, root: str, t
         )
         counts_path = log.write(counts.coalesce(1), "smoking_counts", batch_id, attempt)
         log.commit(batch_id, attempt, {"patients_clean": new_path, "smoking_counts": counts_path})
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            log.compact_append("patients_clean", CLEAN_SCHEMA, batch_id)
 
     _start(first_rows, log, sink, "update", trigger)
 
@@ -184,6 +186,8 @@ def daily_encounters_stream(
         mark_path = log.write(spark.createDataFrame([(latest,)], WATERMARK_SCHEMA), "watermark", batch_id, attempt)
         log.commit(batch_id, attempt, {"day_patient_counts": counts_path, "watermark": mark_path})
         marks.unpersist()
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            log.compact_append("day_patient_counts", DAY_COUNTS_SCHEMA, batch_id)
 
     _start(v, log, sink, "append", trigger)
     cells = log.read_append("day_patient_counts", DAY_COUNTS_SCHEMA)

@@ -108,3 +108,18 @@ def test_commit_log_snapshots_keep_every_batch(spark, monkeypatch):
     fresh = batchlog.BatchLog(spark, root)
     assert fresh.commits() == [(i, {"t": f"p{i}"}) for i in range(8)]
     assert os.path.isdir(os.path.join(root, "_commit_snapshots"))
+
+
+def test_append_table_reads_the_same_after_compaction(spark):
+    import tempfile as _t
+
+    from cohortkit.streaming.batchlog import BatchLog
+
+    log = BatchLog(spark, _t.mkdtemp(prefix="batchlog-append-"))
+    schema = "k string"
+    for i in range(5):
+        attempt = log.new_attempt()
+        log.commit(i, attempt, {"t": log.write(spark.createDataFrame([(f"r{i}",)], schema), "t", i, attempt)})
+        if i == 2:
+            log.compact_append("t", schema, i)
+    assert sorted(r[0] for r in log.read_append("t", schema).collect()) == [f"r{i}" for i in range(5)]
