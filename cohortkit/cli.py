@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from cohortkit.plans.job import run_cohort_job
-from cohortkit.session import build_session
+from cohortkit.session import build_session, cluster_conf, input_size_bytes
 from cohortkit.sources.csv import read_raw_csv
 from cohortkit.sources.extracts import read_optional
 
@@ -29,6 +29,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--master", help="Spark master when not run through spark-submit, e.g. local[8]")
     a = p.parse_args(argv)
     spark = build_session(a.master)
+    inputs = [a.patients] + ([a.encounters] if a.encounters and not a.no_encounters else [])
+    for key, value in cluster_conf(input_size_bytes(spark, *[p for p in inputs if _exists(spark, p)])).items():
+        if key != "spark.sql.streaming.stateStore.providerClass":
+            spark.conf.set(key, value)
     read = (lambda path: read_raw_csv(spark, path)) if a.csv else spark.read.parquet
     encounters = None
     if a.encounters:
@@ -41,5 +45,9 @@ def main(argv: list[str] | None = None) -> None:
     print(f"patient_master rows: {master.count()}")
 
 
+def _exists(spark, path: str) -> bool:
+    return read_optional(spark, path, True, lambda p: spark.read.format("binaryFile").load(p)) is not None
+
+
 if __name__ == "__main__":
     main()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -50,3 +51,41 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint folder for a job's tables."""
     return "/".join([checkpoint_dir(spark), "cohortkit", *parts])
+
+
+# Target size of a task's input split and of a shuffle partition.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_size_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths``, from the file listing only
+    (the binaryFile source is asked for lengths, not content)."""
+    total = 0
+    for p in paths:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        total += listing.agg(F.sum("length")).first()[0] or 0
+    return int(total)
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan settings sized to the input.
+
+    The initial number of shuffle partitions is the input size over the
+    target partition size (at least 200), so even a shuffle of whole rows
+    fits executor memory; adaptive execution then merges the partitions that
+    aggregation made small and splits skewed join partitions. Streaming state
+    goes to RocksDB, which keeps large keyed state off the JVM heap.
+    """
+    initial = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

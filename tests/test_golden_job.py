@@ -113,3 +113,31 @@ def test_missing_mandatory_header_writes_nothing(spark, inputs):
     with pytest.raises(MissingColumnsError):
         run_cohort_job(spark, patients, out, encounters.drop("Patient Durable Key"))
     assert os.listdir(out) == []
+
+
+def test_cluster_conf_scales_partitions_with_input(spark):
+    from cohortkit.session import cluster_conf, input_size_bytes
+
+    size = input_size_bytes(spark, _folder("patients", PATIENTS))
+    assert size == len(PATIENTS.encode("utf-8"))
+    assert cluster_conf(size)["spark.sql.shuffle.partitions"] == "200"
+    assert cluster_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
+
+
+def test_cli_runs_the_job(spark):
+    from cohortkit import cli
+    from cohortkit.session import cluster_conf
+
+    saved = {k: spark.conf.get(k, None) for k in cluster_conf(0)}
+    out = tempfile.mkdtemp(prefix="golden-cli-")
+    try:
+        cli.main(
+            ["--csv", "--patients", _folder("patients", PATIENTS), "--encounters", _folder("encounters", ENCOUNTERS), "--out", out]
+        )
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert read_output(spark, out, "patient_master").count() == 7
