@@ -74,3 +74,11 @@ def test_hot_key_join_splits_and_keeps_every_row(spark, no_broadcast):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert "BroadcastHashJoin" in _plan(got) and "SortMergeJoin" in _plan(got)
     assert got.where(F.col("k") == "hot").count() == 50
+
+
+def test_outreach_top_k_limits_each_department_before_the_shuffle(spark):
+    from cohortkit.jobs import models
+
+    plan = _plan(models.outreach_candidates(spark, sf_dir("sf0.001")))
+    partial = plan.find("WindowGroupLimit") >= 0 and "Partial" in plan
+    assert partial
