@@ -16,6 +16,7 @@ from cohortkit.plans import cohort as plan
 from cohortkit.plans import transitions as T
 from cohortkit.plans import utilization as U
 from cohortkit.sources.extracts import PATIENT_EXTRACT, read_extract
+from cohortkit.sources.headers import matched
 
 
 def rates_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +97,21 @@ def approx_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_patients_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct patients per department."""
     raw, m = inputs.encounters(spark, data_dir)
-    return U.approx_patients_by_department(raw, m["patient_id"], "DepartmentName")
+    return U.approx_patients_by_department(raw, m["patient_id"], matched(m, "department", "encounters"))
 
 
 def department_activation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct known patients per department and the share activated."""
     raw, m = inputs.encounters(spark, data_dir)
-    return U.department_activation_reach(raw, m["patient_id"], "DepartmentName", inputs.clean_patients(spark, data_dir))
+    dept = matched(m, "department", "encounters")
+    return U.department_activation_reach(raw, m["patient_id"], dept, inputs.clean_patients(spark, data_dir))
 
 
 def encounter_type_mix_by_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit types of patients with and without an activated portal."""
     raw, m = inputs.encounters(spark, data_dir)
-    return U.encounter_type_mix(raw, m["patient_id"], "EncounterType", inputs.clean_patients(spark, data_dir))
+    kind = matched(m, "encounter_type", "encounters")
+    return U.encounter_type_mix(raw, m["patient_id"], kind, inputs.clean_patients(spark, data_dir))
 
 
 def activation_by_first_visit_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +139,8 @@ def activation_by_visit_recency(spark: SparkSession, data_dir: str) -> DataFrame
 def activation_by_main_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation rate by each patient's most-visited department."""
     raw, m = inputs.encounters(spark, data_dir)
-    return U.activation_by_main_department(raw, m["patient_id"], "DepartmentName", inputs.clean_patients(spark, data_dir))
+    dept = matched(m, "department", "encounters")
+    return U.activation_by_main_department(raw, m["patient_id"], dept, inputs.clean_patients(spark, data_dir))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

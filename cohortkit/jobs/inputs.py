@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import cohort as plan
 from cohortkit.plans import utilization as U
-from cohortkit.sources.extracts import ENCOUNTER_EXTRACT, ENCOUNTER_FIELDS, PATIENT_EXTRACT, read_extract
+from cohortkit.sources.extracts import (
+    ENCOUNTER_EXTRACT,
+    ENCOUNTER_FIELDS,
+    PATIENT_EXTRACT,
+    VISIT_DETAIL_FIELDS,
+    read_extract,
+)
 from cohortkit.sources.headers import match_fields, require_columns
 
 
@@ -22,10 +28,11 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    """The raw site A encounter extract and its matched headers."""
+    """The raw site A encounter extract and its matched headers, visit
+    details (department, encounter type) included."""
     raw = read_extract(spark, data_dir, ENCOUNTER_EXTRACT)
     require_columns(raw, ENCOUNTER_FIELDS, ENCOUNTER_EXTRACT)
-    return raw, match_fields(raw.columns, ENCOUNTER_FIELDS)
+    return raw, match_fields(raw.columns, ENCOUNTER_FIELDS + VISIT_DETAIL_FIELDS)
 
 
 def visits(spark: SparkSession, data_dir: str, extra_headers: dict[str, str] | None = None) -> DataFrame:

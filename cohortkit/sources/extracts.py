@@ -49,6 +49,13 @@ ENCOUNTER_FIELDS = (
     Field("encounter_key", ("EncounterKey",)),
 )
 
+# Visit details some encounter analyses use; they are not needed by the
+# cohort job itself.
+VISIT_DETAIL_FIELDS = (
+    Field("department", ("DepartmentName",)),
+    Field("encounter_type", ("EncounterType", "VisitType")),
+)
+
 
 def fields_for(table: str) -> tuple[Field, ...]:
     """Field definitions of an extract, by its table name."""

@@ -92,3 +92,11 @@ def fill_absent_columns(df: DataFrame, defaults: dict[str, object]) -> DataFrame
     so the output schema does not depend on which optional headers matched."""
     missing = {name: F.lit(v) for name, v in defaults.items() if name not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+def matched(matches: dict[str, str | None], name: str, source: str = "input") -> str:
+    """The header matched for ``name``, or an error naming the missing field."""
+    header = matches.get(name)
+    if header is None:
+        raise MissingColumnsError(f"{source}: no header matches field {name}")
+    return header

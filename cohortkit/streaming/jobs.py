@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions import fill_count, normalize_key, parse_timestamp, strip, usage_band
 from cohortkit.operators.rates import with_position
 from cohortkit.plans import cohort as plan
-from cohortkit.sources.extracts import ENCOUNTER_FIELDS, EXTRACT_ORDER
-from cohortkit.sources.headers import match_fields, require_columns
+from cohortkit.sources.extracts import ENCOUNTER_FIELDS, EXTRACT_ORDER, VISIT_DETAIL_FIELDS
+from cohortkit.sources.headers import field_column, match_fields, matched, require_columns
 from cohortkit.streaming.batchlog import BatchLog
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -229,14 +229,16 @@ def encounter_upsert_stream(spark: SparkSession, encounters: DataFrame, root: st
     """Encounter table keyed by encounter id: re-sent, corrected visits
     replace earlier versions (last in extract order wins); rows without a key
     are not kept."""
-    key = encounters["EncounterKey"]
+    require_columns(encounters, ENCOUNTER_FIELDS, "encounters")
+    m = match_fields(encounters.columns, ENCOUNTER_FIELDS + VISIT_DETAIL_FIELDS)
+    key = encounters[matched(m, "encounter_key", "encounters")]
     rows = encounters.where(key.isNotNull() & (key != "")).select(
         key.alias("encounter_key"),
         *EXTRACT_ORDER,
-        normalize_key(encounters["PatientDurableKey"]).alias("patient_id"),
-        parse_timestamp(encounters["Date"]).alias("visit_time"),
-        strip(encounters["DepartmentName"]).alias("department"),
-        encounters["EncounterType"].alias("encounter_type"),
+        normalize_key(encounters[m["patient_id"]]).alias("patient_id"),
+        parse_timestamp(field_column(encounters, m["enc_date"])).alias("visit_time"),
+        strip(field_column(encounters, m["department"])).alias("department"),
+        field_column(encounters, m["encounter_type"]).alias("encounter_type"),
     )
     latest = _latest_struct(rows, "encounter_key", ["patient_id", "visit_time", "department", "encounter_type"])
     log = BatchLog(spark, root)
