@@ -76,18 +76,20 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, n: int,
     total = np.bincount(text, np.minimum(width, weight - below), n)
     horizon = np.where(total > 0, (np.log(size) + 2) / np.maximum(total, 1), np.inf)
     horizon[total == 0] = -1
-    advance(np.arange(len(row)))
+    due = np.arange(len(row))
+    advance(due)
     while True:
-        due = np.flatnonzero(time <= horizon[text])
-        if not len(due):
-            open_ = (total > 0) & (first.max(axis=1) > horizon)
-            if not open_.any():
-                return first
-            horizon[open_] *= 1.5
+        due = due[time[due] <= horizon[text[due]]]
+        if len(due):
+            hit = due[counted[due]]
+            np.minimum.at(first.reshape(-1), text[hit] * size + component[hit], time[hit])
+            advance(due)
             continue
-        hit = due[counted[due]]
-        np.minimum.at(first.reshape(-1), text[hit] * size + component[hit], time[hit])
-        advance(due)
+        unsure = (total > 0) & (first.max(axis=1) > horizon)
+        if not unsure.any():
+            return first
+        horizon[unsure] *= 1.5
+        due = np.flatnonzero(unsure[text])
 
 
 def band_keys(block: Block) -> Iterable[pa.Array]:
@@ -104,7 +106,7 @@ def band_keys(block: Block) -> Iterable[pa.Array]:
 
 def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps pairs of texts whose shingles overlap enough."""
-    for batch in batches:
+    for batch in (batch.slice(start, 1000) for batch in batches for start in range(0, len(batch), 1000)):
         a, b = batch.column("text_a"), batch.column("text_b")
         both = pa.concat_arrays([a, b]).take(pa.array(np.arange(2 * len(a)).reshape(2, -1).T.ravel()))
         # The two texts of a pair follow each other, and so do their blocks.

@@ -61,7 +61,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
     The sample is bounded by ``rows_per_class``, so one task fits the model. A
     third of the sample is held out to calibrate the probabilities.
     """
-    sample = labelled_sample(docs, labels, ["quality"], rows_per_class).coalesce(1)
+    sample = labelled_sample(docs, labels, ["quality"], rows_per_class)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), schema)
@@ -85,7 +85,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
         yield pa.RecordBatch.from_pydict({"weights": [weights.astype(np.float32).tobytes()], "numbers": [[bias, slope, offset]]})
 
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("quality", pa.int32())])
-    sample = sample.select(F.col("doc_id").cast("long"), "text", F.col("quality").cast("int"))
+    sample = sample.select(F.col("doc_id").cast("long"), "text", F.col("quality").cast("int")).repartition(1)
     fitted = sample.mapInArrow(fit, "weights binary, numbers array<double>").first()
     return QualityModel(np.frombuffer(fitted["weights"], np.float32), *fitted["numbers"])
 

@@ -78,7 +78,7 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
     ``rows_per_class``, so one task fits the chain.
     """
     sample = labelled_sample(docs, labels, categories, rows_per_class)
-    sample = sample.select(F.col("doc_id").cast("long"), "text", *(F.col(c).cast("int") for c in categories)).coalesce(1)
+    sample = sample.select(F.col("doc_id").cast("long"), "text", *(F.col(c).cast("int") for c in categories)).repartition(1)
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), *((c, pa.int32()) for c in categories)])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
