@@ -10,9 +10,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_sparse(
-    row: np.ndarray, column: np.ndarray, value: np.ndarray, target: np.ndarray, size: int, l2: float, steps: int = 200
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, target: np.ndarray, size: int, l2: float, l1: float = 0.0, steps: int = 200
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept that minimise class-balanced log loss plus an L2 penalty.
+    """Weights and intercept that minimise class-balanced log loss plus penalties.
+
+    The L2 penalty keeps weights small; the L1 penalty makes the weights of
+    columns that say little exactly 0, so long rows don't add up their noise.
 
     The features come as (row, column, value) entries. Full-batch gradient
     steps with Nesterov momentum; the step size follows from the mean squared
@@ -29,6 +32,7 @@ def fit_sparse(
     for _ in range(steps):
         error = share * (sigmoid(np.bincount(row, value * ahead[column], n) + ahead_bias) - target)
         new = ahead - step * (np.bincount(column, value * error[row], size) + l2 * ahead)
+        new = np.sign(new) * np.maximum(np.abs(new) - step * l1, 0)
         new_bias = ahead_bias - step * error.sum()
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         pull = (momentum - 1) / following

@@ -20,6 +20,7 @@ BUCKETS = 1 << 18
 FOLDS = 3
 SAMPLE_ROWS = 2500  # labelled documents of each combination of labels that the chain is fitted on
 MIN_PROBABILITY = 0.5
+MIN_GAIN = 2e-2  # L1 penalty of the first fit: words that tell the classes apart by less are left out of the second
 
 
 @dataclass
@@ -56,7 +57,10 @@ def _fit_link(category: str, row: np.ndarray, column: np.ndarray, before: np.nda
 
     def fit(chosen: np.ndarray) -> Link:
         place, use = np.cumsum(chosen) - 1, chosen[rows]
-        weights, bias = fit_sparse(place[rows[use]], columns[use], values[use], target[chosen], BUCKETS + extra, l2=1e-3)
+        data, size = (place[rows[use]], columns[use], values[use]), BUCKETS + extra
+        telling = fit_sparse(*data, target[chosen], size, l2=1e-5, l1=MIN_GAIN, steps=60)[0] != 0
+        some = telling[data[1]]
+        weights, bias = fit_sparse(*(x[some] for x in data), target[chosen], size, l2=1e-4)
         return Link(category, weights[:BUCKETS].astype(np.float32), weights[BUCKETS:], bias, 1.0, 0.0)
 
     held_scores = np.zeros(n)
