@@ -7,27 +7,25 @@ from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: list[str], order_by: list[str], pick) -> DataFrame:
-    payload = [c for c in df.columns if c not in keys]
-    # The order columns lead the struct, so struct comparison orders rows by
-    # them first; the remaining columns ride along.
-    ordered = order_by + [c for c in payload if c not in order_by]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*ordered)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload])
+    # One aggregate per column, so that columns nobody asks for are neither
+    # read nor shuffled.
+    order = F.struct(*order_by)
+    return df.groupBy(*keys).agg(*[pick(c, order).alias(c) for c in df.columns if c not in keys]).select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """The whole first row per key, by ``order_by`` ascending.
 
-    Written as a grouped ``min`` over a struct led by the order columns, so the
+    Written as a grouped ``min_by`` over the order columns, so the
     partial aggregate runs before the shuffle: a hot key (for example a
     placeholder id holding a third of all rows) is reduced to one row per input
     partition before anything moves, and no task ever holds a whole group. A
     null key forms one group. Rows equal in every order column must be copies
     of each other for the result to be unique.
     """
-    return _pick(df, keys, order_by, F.min)
+    return _pick(df, keys, order_by, F.min_by)
 
 
 def keep_last(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """The whole last row per key, by ``order_by`` ascending (see keep_first)."""
-    return _pick(df, keys, order_by, F.max)
+    return _pick(df, keys, order_by, F.max_by)

@@ -30,8 +30,18 @@ def join_splitting_hot_keys(
     a partial-aggregated count per key; there are at most ``1 / min_share`` of
     them, so their lookup rows (one per key) are broadcast and joined to the
     hot rows without a shuffle, while all other rows take the ordinary
-    shuffle join. Null keys go with the other rows.
+    shuffle join. In a left join, rows without a key match nothing and are
+    not shuffled at all.
     """
+    if how == "left":
+        unnamed = rows.where(rows[row_key].isNull())
+        unnamed = unnamed.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields))
+        named = rows.where(rows[row_key].isNotNull())
+        return _join_named(named, lookup, row_key, lookup_key, how, min_share).unionByName(unnamed)
+    return _join_named(rows, lookup, row_key, lookup_key, how, min_share)
+
+
+def _join_named(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str, how: str, min_share: float) -> DataFrame:
     total = rows.count()
     if total == 0:
         return rows.join(lookup, rows[row_key] == lookup[lookup_key], how)

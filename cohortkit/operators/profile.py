@@ -47,35 +47,25 @@ def stack_columns(df: DataFrame, columns: dict[str, Column], name: str = "field"
     return df.select(F.inline(pairs))
 
 
-# Text longer than this is represented by its SHA-256 digest when counting
-# distinct values, so long free text does not travel through the shuffle.
-LONG_TEXT = 64
-
-
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values and, for text
     columns, the shortest and longest value in characters.
 
     The table is stacked into (column, value) pairs and counted per distinct
-    pair first, so every later step works on distinct values only. Lengths
-    are taken before the shuffle, and values longer than ``LONG_TEXT``
-    characters are replaced by their SHA-256 digest (tagged, so a digest can
-    never equal a short value).
+    pair first, so every later step works on distinct values only.
     """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     def entry(f):
         v = F.col(f"`{f.name}`").cast("string")
         n = F.length(v)
-        is_long = n > F.lit(LONG_TEXT)
         return F.struct(
             F.lit(f.name).alias("column_name"),
-            F.when(is_long, F.sha2(v, 256)).otherwise(v).alias("value"),
-            F.coalesce(is_long, F.lit(False)).alias("hashed"),
+            v.alias("value"),
             (n if f.name in text_cols else F.lit(None).cast("int")).alias("len"),
         )
 
     stacked = df.select(F.inline(F.array(*[entry(f) for f in df.schema.fields])))
-    per_value = stacked.groupBy("column_name", "value", "hashed").agg(
+    per_value = stacked.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("c"), F.min("len").alias("len")
     )
     return per_value.groupBy("column_name").agg(

@@ -29,7 +29,7 @@ from cohortkit.operators.joins import attach_rollup
 from cohortkit.operators.rates import ranked_rate_summary
 from cohortkit.operators.rollup import counted_key, rollup_by_key
 from cohortkit.sources.extracts import ENCOUNTER_FIELDS, EXTRACT_ORDER, PATIENT_FIELDS
-from cohortkit.sources.headers import field_column, match_fields, require_columns
+from cohortkit.sources.headers import field_column, match_fields, require_columns, with_addressable_headers
 
 CATEGORY_FIELDS = ("birth_year_bin", "omb_race", "omb_ethnicity", "first_race", "sex_assigned_at_birth")
 
@@ -61,7 +61,7 @@ def clean_patient_rows(
     cells and the reader's NA tokens come out as the text ``nan``. ``extra``
     adds more columns (name -> Column over ``raw``) after the standard ones.
     """
-    require_columns(raw, PATIENT_FIELDS, source)
+    raw = with_addressable_headers(require_columns(raw, PATIENT_FIELDS, source))
     m = match_fields(raw.columns, PATIENT_FIELDS)
     col = {name: field_column(raw, header) for name, header in m.items()}
 
@@ -94,8 +94,14 @@ def clean_patient_rows(
 
 
 def dedup_patients(rows: DataFrame) -> DataFrame:
-    """One row per patient_id (nulls form one), the first in extract order."""
+    """One row per patient_id (nulls form one), the first in extract order.
+
+    Raises an error if the rows don't say where they stand in their file:
+    without ``src_line`` no row is the first.
+    """
     order = [c for c in EXTRACT_ORDER if c in rows.columns]
+    if "src_line" not in order:
+        raise ValueError("patient rows need src_line, their place in the extract file, to keep the first of each patient")
     return keep_first(rows, ["patient_id"], order).select(*CLEAN_COLUMNS)
 
 
@@ -108,7 +114,7 @@ def encounter_rows(raw: DataFrame, source: str = "encounters") -> DataFrame:
     """Encounter rows conformed: trimmed patient id, a 0/1 flag for a usable
     encounter key (absent when the extract has no key header) and the parsed
     visit time (absent when there is no date header)."""
-    require_columns(raw, ENCOUNTER_FIELDS, source)
+    raw = with_addressable_headers(require_columns(raw, ENCOUNTER_FIELDS, source))
     m = match_fields(raw.columns, ENCOUNTER_FIELDS)
     cols = [normalize_key(raw[m["patient_id"]]).alias("patient_id")]
     if m["encounter_key"] is not None:

@@ -78,5 +78,5 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str) -
     write_output(df, path, fmt)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_WRITE_OPTIONS).schema(df.schema)
+        reader = reader.options(**CSV_WRITE_OPTIONS).option("multiLine", "true").schema(df.schema)
     return reader.load(path)

@@ -67,16 +67,23 @@ def input_size_bytes(spark: SparkSession, *paths: str) -> int:
     return int(total)
 
 
+# Every map task leaves a block for every shuffle partition; beyond this many, opening them costs more than reading them.
+MAX_SHUFFLE_BLOCKS = 1_000_000_000
+SHUFFLED_SHARE = 0.1  # of the input; jobs aggregate before they shuffle
+
+
 def cluster_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
     """Shuffle and scan settings sized to the input.
 
-    The initial number of shuffle partitions is the input size over the
-    target partition size (at least 200), so even a shuffle of whole rows
-    fits executor memory; adaptive execution then merges the partitions that
-    aggregation made small and splits skewed join partitions. Streaming state
-    goes to RocksDB, which keeps large keyed state off the JVM heap.
+    The number of shuffle partitions follows from the expected shuffle volume
+    (at least 200). Both grow with the input, and so would the number of
+    shuffle blocks, with its square; splits and partitions therefore get larger
+    once there would be too many. Adaptive execution merges partitions that
+    turn out small and splits skewed ones. Streaming state goes to RocksDB,
+    which keeps large keyed state off the JVM heap.
     """
-    initial = max(200, -(-input_bytes // partition_bytes))
+    partition_bytes = max(partition_bytes, int(input_bytes * (SHUFFLED_SHARE / MAX_SHUFFLE_BLOCKS) ** 0.5))
+    initial = max(200, -(-int(input_bytes * SHUFFLED_SHARE) // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

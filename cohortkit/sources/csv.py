@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import READER_NA_TOKENS
+from cohortkit.sources.headers import addressable
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -62,7 +63,10 @@ def read_raw_csv(
     """Read headed CSV files into string columns named by each file's header.
 
     Adds ``src_file`` (the file name) and ``src_line`` (the record's line
-    number counting the header as 1 and each record as one line). A header
+    number counting the header as 1 and each record as one line). Without
+    ``multi_line`` large files are read in several splits, and records of later
+    splits count from the split's first byte: numbers then have gaps but keep
+    the file's order. A header
     repeated within a file keeps its first column. Values exactly equal to
     an NA token (case-sensitive, untrimmed) become null; other values keep
     their white space.
@@ -80,24 +84,21 @@ def read_raw_csv(
             .schema(positional)
             .csv(files)
         )
-        first_pos = {}
-        for i, name in enumerate(header):
-            first_pos.setdefault(name, i)
+        first_pos = {name: i for i, name in enumerate(addressable(list(header))) if header.index(header[i]) == i}
         parts.append(
             raw.select(
                 F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_start"),
                 F.monotonically_increasing_id().alias("_id"),
                 *[_null_tokens(F.col(f"_c{i}"), na_tokens).alias(name) for name, i in first_pos.items()],
             )
         )
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if not multi_line:
-        return rows.select(F.element_at(F.split("_file", "/"), -1).alias("src_file"), *[c for c in rows.columns if not c.startswith("_")])
-    first = rows.groupBy("_file").agg(F.min("_id").alias("_first"))
-    numbered = rows.join(first, "_file")
+    first = rows.groupBy("_file", "_start").agg(F.min("_id").alias("_first"))  # one row per split
+    numbered = rows.join(first, ["_file", "_start"])
     data_cols = [c for c in rows.columns if not c.startswith("_")]
     return numbered.select(
         F.element_at(F.split("_file", "/"), -1).alias("src_file"),
-        (F.col("_id") - F.col("_first") + F.lit(2)).cast("bigint").alias("src_line"),
+        (F.col("_start") + F.col("_id") - F.col("_first") + F.lit(2)).cast("bigint").alias("src_line"),
         *data_cols,
     )

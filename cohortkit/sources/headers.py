@@ -8,7 +8,7 @@ looks only at the schema; no data row is read.
 
 from __future__ import annotations
 
-import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,29 +28,64 @@ class Field:
     mandatory: bool = False
 
 
-def normalize_header(name: str) -> str:
-    """Lower-case and drop everything outside a-z0-9."""
-    return re.sub(r"[^a-z0-9]", "", str(name).lower())
+_COMPARED = frozenset(string.ascii_lowercase + string.digits)
 
 
-def header_lookup(columns: list[str]) -> dict[str, str]:
-    """Normalised header -> actual header. When two headers normalise alike,
-    the later one wins."""
-    return {normalize_header(c): c for c in columns}
+def spelling(header: str) -> str:
+    """What headers are compared by: their letters a-z, without case, and digits."""
+    return "".join(filter(_COMPARED.__contains__, header.lower()))
+
+
+def field_positions(columns: list[str], fields: tuple[Field, ...]) -> dict[str, int | None]:
+    """Position of the column that feeds each field, or None.
+
+    A field takes the columns of its first alias that has any. Of several
+    spellings the one that comes last in the table counts; of a header that is
+    repeated exactly, its first column does.
+    """
+    spelled = [spelling(c) for c in columns]
+    found: dict[str, int | None] = {}
+    for field in fields:
+        found[field.name] = None
+        for alias in map(spelling, field.aliases):
+            same = [at for at, s in enumerate(spelled) if s == alias]
+            if same:
+                found[field.name] = columns.index(columns[same[-1]])
+                break
+    return found
 
 
 def match_fields(columns: list[str], fields: tuple[Field, ...]) -> dict[str, str | None]:
-    """Canonical name -> matched header (or None). The first alias with a match wins."""
-    lookup = header_lookup(columns)
-    out: dict[str, str | None] = {}
-    for f in fields:
-        out[f.name] = next(
-            (lookup[normalize_header(a)] for a in f.aliases if normalize_header(a) in lookup),
-            None,
-        )
+    """Header of the column that feeds each field, or None."""
+    return {name: None if at is None else columns[at] for name, at in field_positions(columns, fields).items()}
+
+
+def addressable(headers: list[str]) -> list[str]:
+    """Headers changed so that Spark can tell them apart, with the same spelling.
+
+    Dots and back-ticks, which Spark reads as syntax, become underscores, and
+    headers that differ only in case get underscores at the end.
+    """
+    used: set[str] = set()
+    out = []
+    for header in headers:
+        name = header.replace(".", "_").replace("`", "_")
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        out.append(name)
     return out
 
 
+def with_addressable_headers(df: DataFrame) -> DataFrame:
+    """``df`` with every column reachable by name; later columns of an exactly repeated header are dropped."""
+    names = addressable(df.columns)
+    if names == df.columns:
+        return df
+    repeated = [name for at, name in enumerate(names) if df.columns.index(df.columns[at]) < at]
+    return df.toDF(*names).drop(*repeated)
+
+
 def missing_mandatory(columns: list[str], fields: tuple[Field, ...]) -> list[str]:
     """Canonical names of mandatory fields that no header matches, ascending."""
     matched = match_fields(columns, fields)
@@ -75,18 +110,6 @@ def field_column(df: DataFrame, header: str | None) -> Column:
     return df[header].cast("string")
 
 
-def conform(
-    df: DataFrame, fields: tuple[Field, ...], keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """Select the matched columns under their canonical names (null when
-    unmatched), plus the ``keep`` columns as they are."""
-    matched = match_fields(df.columns, fields)
-    return df.select(
-        *[df[k] for k in keep],
-        *[field_column(df, matched[f.name]).alias(f.name) for f in fields],
-    )
-
-
 def fill_absent_columns(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     """Add a constant column for each name in ``defaults`` that ``df`` lacks,
     so the output schema does not depend on which optional headers matched."""

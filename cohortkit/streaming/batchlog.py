@@ -84,7 +84,7 @@ class BatchLog:
         start a new segment after it."""
         records = [(b, None, None, o) for b, o in sorted(self._commits.items()) if b <= upto]
         snap = self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
-        snap.write.mode("errorifexists").json(f"{self.root}/_commit_snapshots/upto={upto:020d}")
+        snap.write.mode("errorifexists").json(f"{self.root}/_commit_snapshots/upto={upto:020d}/attempt={uuid.uuid4().hex}")
         self._segment = upto
 
     def _read(self, reader) -> DataFrame | None:
@@ -102,13 +102,14 @@ class BatchLog:
         if self._commits is not None:
             return self._commits
         files = self._read(
-            lambda: self.spark.read.format("binaryFile").load(f"{self.root}/_commit_snapshots").select("path").collect()
+            lambda: self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.root}/_commit_snapshots").select("path").collect()
         )
-        uptos = [int(m.group(1)) for r in files or [] if (m := re.search(r"upto=([0-9]+)/", r["path"]))]
-        self._segment = max(uptos, default=-1)
+        # A crash can leave an attempt without a file, or two whole ones with the same records.
+        snapshots = {int(m.group(1)): r["path"] for r in files or [] if (m := re.search(r"upto=([0-9]+)/", r["path"]))}
+        self._segment = max(snapshots, default=-1)
         committed: dict[int, dict[str, str]] = {}
         if self._segment >= 0:
-            snap = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commit_snapshots/upto={self._segment:020d}")
+            snap = self.spark.read.schema(COMMIT_SCHEMA).json(snapshots[self._segment])
             committed = {r["batch_id"]: dict(r["outputs"] or {}) for r in snap.collect()}
         log = self._read(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self._segment_path(self._segment)))
         if log is not None:

@@ -80,8 +80,9 @@ def patients_clean_stream(spark: SparkSession, patients: DataFrame, root: str, t
     """Build patients_clean and the smoking summary incrementally.
 
     Spark's state store keeps, per trimmed id (nulls form one id), the first
-    cleaned row in extract order and the micro-batch time the id was first
-    seen (``current_timestamp()`` is fixed per micro-batch and replayed
+    cleaned row in extract order and the first and last micro-batch times the id
+    was seen at; both are compared, as a clock can be set back between runs (
+    ``current_timestamp()`` is fixed per micro-batch and replayed
     identically after a restart). Each micro-batch emits the ids it touched;
     those first seen in this batch are new patients and are appended with
     their first row (the lowest extract position within the batch), and their
@@ -95,13 +96,13 @@ def patients_clean_stream(spark: SparkSession, patients: DataFrame, root: str, t
     first_rows = (
         cleaned.withColumn("_seen", F.current_timestamp())
         .groupBy("patient_id")
-        .agg(F.min(F.struct(*EXTRACT_ORDER, *payload)).alias("_first"), F.min("_seen").alias("_first_seen"))
+        .agg(F.min(F.struct(*EXTRACT_ORDER, *payload)).alias("_first"), F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
         .withColumn("_now", F.current_timestamp())
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         attempt = log.new_attempt()
-        new = batch.where(F.col("_first_seen") == F.col("_now")).select(
+        new = batch.where((F.col("_first_seen") == F.col("_now")) & (F.col("_last_seen") == F.col("_now"))).select(
             "patient_id", *[F.col("_first")[c].alias(c) for c in payload]
         )
         new_path = log.write(new, "patients_clean", batch_id, attempt)
@@ -137,7 +138,7 @@ def read_summary_smoking(spark: SparkSession, root: str) -> DataFrame:
 # -- daily counts with a watermark -------------------------------------------
 
 DAY_COUNTS_SCHEMA = "visit_day date, patient_id string, encounters bigint"
-WATERMARK_SCHEMA = "max_visit_day date"
+WATERMARK_SCHEMA = "max_visit_day date, extract timestamp, extract_day date"
 
 
 def daily_encounters_stream(
@@ -152,7 +153,8 @@ def daily_encounters_stream(
     ``allowed_lateness_days``; its rows with an earlier visit day are
     dropped. A micro-batch may hold several extracts: their watermarks come
     from a running maximum over the batch's per-extract newest days, on top
-    of the newest day committed by earlier batches. That newest day is
+    of the newest day that earlier batches committed for the extracts before
+    the newest one. That day and the newest extract's own are
     committed with the batch's counts, so it survives restarts and a replayed
     batch sees the same one. (Spark's built-in watermark is not used: it
     only guarantees to keep on-time rows, not to drop every late one.)
@@ -169,10 +171,13 @@ def daily_encounters_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         attempt = log.new_attempt()
         before = log.read_snapshot("watermark", WATERMARK_SCHEMA).first()
-        newest = before["max_visit_day"] if before is not None else None
+        newest, last, last_day = before if before is not None else (None, None, None)
         # One row per extract in this batch: a handful of rows, bounded by
         # the files per trigger.
-        extracts = batch.groupBy("extracted_at").agg(F.max("visit_day").alias("_newest"))
+        days = batch.select("extracted_at", "visit_day")
+        if last is not None:  # files of the newest extract may arrive in several micro-batches
+            days = days.unionByName(spark.createDataFrame([(last, last_day)], "extracted_at timestamp, visit_day date"))
+        extracts = days.groupBy("extracted_at").agg(F.max("visit_day").alias("_newest"))
         earlier = Window.orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.greatest(F.max("_newest").over(earlier), F.lit(newest).cast("date"))
         marks = extracts.select("extracted_at", F.date_sub(prior, allowed_lateness_days).alias("_mark")).cache()
@@ -181,9 +186,12 @@ def daily_encounters_stream(
         )
         counts = kept.groupBy("visit_day", "patient_id").agg(F.count(F.lit(1)).cast("bigint").alias("encounters"))
         counts_path = log.write(counts, "day_patient_counts", batch_id, attempt)
-        seen = extracts.agg(F.max("_newest")).first()[0]
-        latest = max([d for d in (newest, seen) if d is not None], default=None)
-        mark_path = log.write(spark.createDataFrame([(latest,)], WATERMARK_SCHEMA), "watermark", batch_id, attempt)
+        newest_extract = extracts.orderBy(F.desc("extracted_at")).first()
+        if newest_extract is not None:
+            last, last_day = newest_extract
+            seen = extracts.where(F.col("extracted_at") < F.lit(last)).agg(F.max("_newest")).first()[0]
+            newest = max([d for d in (newest, seen) if d is not None], default=None)
+        mark_path = log.write(spark.createDataFrame([(newest, last, last_day)], WATERMARK_SCHEMA), "watermark", batch_id, attempt)
         log.commit(batch_id, attempt, {"day_patient_counts": counts_path, "watermark": mark_path})
         marks.unpersist()
         if (batch_id + 1) % COMPACT_EVERY == 0:

@@ -121,7 +121,10 @@ def test_cluster_conf_scales_partitions_with_input(spark):
     size = input_size_bytes(spark, _folder("patients", PATIENTS))
     assert size == len(PATIENTS.encode("utf-8"))
     assert cluster_conf(size)["spark.sql.shuffle.partitions"] == "200"
-    assert cluster_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
+    large = 100 * 1024**4
+    conf = cluster_conf(large)
+    splits, partitions = large // int(conf["spark.sql.files.maxPartitionBytes"]), int(conf["spark.sql.shuffle.partitions"])
+    assert partitions > 5000 and splits * partitions <= 1.1e9
 
 
 def test_cli_runs_the_job(spark):

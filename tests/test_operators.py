@@ -11,13 +11,14 @@ from cohortkit.sources.headers import (
     MissingColumnsError,
     fill_absent_columns,
     match_fields,
-    normalize_header,
     require_columns,
+    spelling,
+    with_addressable_headers,
 )
 
 
 def test_header_normalisation_and_alias_priority():
-    assert normalize_header("Patient_Durable Key!") == "patientdurablekey"
+    assert spelling("Patient_Durable Key!") == "patientdurablekey"
     m = match_fields(["PatientDurableKey", "durable-key", "PORTAL STATUS"], PATIENT_FIELDS)
     # the first alias wins even when the second also matches
     assert m["patient_id"] == "durable-key"
@@ -30,6 +31,35 @@ def test_headers_that_normalise_alike_let_the_later_one_win():
     assert m["patient_id"] == "DURABLE_KEY"
 
 
+def test_headers_with_dots_or_differing_only_in_case(spark):
+    df = spark.createDataFrame([("1", "Activated", "x")], "`Durable.Key` string, PortalStatus string, portalstatus string")
+    assert [r.asDict() for r in with_addressable_headers(df).collect()] == [
+        {"Durable_Key": "1", "PortalStatus": "Activated", "portalstatus_": "x"}
+    ]
+    repeated = with_addressable_headers(spark.range(1).selectExpr("'a' x", "'b' x", "'c' y"))
+    assert [r.asDict() for r in repeated.collect()] == [{"x": "a", "y": "c"}]
+
+
+def test_patients_need_a_row_order(spark):
+    from cohortkit.plans.cohort import patients_clean
+
+    rows = spark.createDataFrame([("1", "Pending"), ("1", "Activated")], "`Durable.Key` string, PortalStatus string")
+    with pytest.raises(ValueError, match="src_line"):
+        patients_clean(rows)
+    placed = spark.createDataFrame([(3, "1", "Pending"), (2, "1", "Activated")], "src_line long, `Durable.Key` string, PortalStatus string")
+    assert [(r.patient_id, r.activated_flag) for r in patients_clean(placed).collect()] == [("1", 1)]
+
+
+def test_left_join_keeps_rows_without_a_key_out_of_the_shuffle(spark):
+    from cohortkit.operators.joins import join_splitting_hot_keys
+
+    rows = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, v int")
+    lookup = spark.createDataFrame([("a", "A")], "id string, name string")
+    joined = join_splitting_hot_keys(rows, lookup, "k", "id", min_share=0.9)
+    assert sorted((r.v, r.name) for r in joined.collect() if r.name) == [(1, "A")]
+    assert joined.count() == 3
+
+
 def test_require_columns_names_what_is_missing(spark):
     df = spark.createDataFrame([("1",)], "DurableKey string")
     with pytest.raises(MissingColumnsError, match="portal_status"):
