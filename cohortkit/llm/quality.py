@@ -59,7 +59,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
     """Fits the classifier on labelled documents (``labels.quality``: 1 good, 0 bad).
 
     The sample is bounded by ``rows_per_class``, so one task fits the model. A
-    third of the sample is held out to calibrate the probabilities.
+    third of the sample is held out to calibrate the probabilities. Without
+    any labelled document, every probability is 0.5.
     """
     sample = labelled_sample(docs, labels, ["quality"], rows_per_class)
 
@@ -87,6 +88,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("quality", pa.int32())])
     sample = sample.select(F.col("doc_id").cast("long"), "text", F.col("quality").cast("int")).repartition(1)
     fitted = sample.mapInArrow(fit, "weights binary, numbers array<double>").first()
+    if fitted is None:
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, 0.0)
     return QualityModel(np.frombuffer(fitted["weights"], np.float32), *fitted["numbers"])
 
 

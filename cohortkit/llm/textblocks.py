@@ -103,8 +103,10 @@ class Block:
         return len(self.offsets) - 1
 
     @classmethod
-    def of(cls, texts: list[str]) -> Block:
-        return next(blocks(pa.array(texts, pa.string()), 1 << 62))[2]
+    def of(cls, texts: list[str | None]) -> Block:
+        encoded = [(text or "").encode() for text in texts]
+        offsets = np.cumsum([0, *map(len, encoded)])
+        return cls(np.frombuffer(b"".join(encoded), np.uint8), offsets)
 
     def _prefix(self, symbols: np.ndarray) -> np.ndarray:
         out = np.zeros(len(self.data) + 1, np.uint64)

@@ -79,7 +79,8 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
     the words of a text and the probabilities of the earlier categories. In
     training those come from models fitted without that row, as the texts to
     be scored later were not seen either. The sample is bounded by
-    ``rows_per_class``, so one task fits the chain.
+    ``rows_per_class``, so one task fits the chain. Without any labelled
+    document, nothing is toxic.
     """
     sample = labelled_sample(docs, labels, categories, rows_per_class)
     sample = sample.select(F.col("doc_id").cast("long"), "text", *(F.col(c).cast("int") for c in categories)).repartition(1)
@@ -96,7 +97,10 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
             chain.append(link)
         yield pa.RecordBatch.from_pydict({"chain": [pickle.dumps(chain)]})
 
-    return pickle.loads(sample.mapInArrow(fit, "chain binary").first()["chain"])
+    fitted = sample.mapInArrow(fit, "chain binary").first()
+    if fitted is None:
+        return [Link(c, np.zeros(BUCKETS, np.float32), np.zeros(k), -30.0, 1.0, 0.0) for k, c in enumerate(categories)]
+    return pickle.loads(fitted["chain"])
 
 
 def score_toxicity(docs: DataFrame, chain: list[Link], min_probability: float = MIN_PROBABILITY) -> DataFrame:
