@@ -1,6 +1,7 @@
 """Plain Python versions of what the text operators compute, for small tables."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -110,3 +111,29 @@ def near_duplicate_classes(docs, least=0.8):
         for shingle in bag:
             holders.setdefault(shingle, []).append(doc)
     return {d: top(d) for d in texts}
+
+
+def loss_differences(docs, target, pair_share=1 / 1024, added=0.5, prior=8.0):
+    """Gain per word of a target over a background bigram model, for (id, text) rows."""
+    texts = [(d, WORD.findall(lower(t))) for d, t in docs]
+    holders = Counter(w for _, words in texts for w in set(words))
+    texts = [(d, [w if holders[w] > 1 else None for w in words]) for d, words in texts]
+    vocabulary = {None} | {w for w in holders if holders[w] > 1}
+    everything = sum(len(words) for _, words in texts)
+    seen = Counter(w for _, words in texts for w in words)
+    common = {w for w in vocabulary if w and seen[w] >= pair_share * everything}
+
+    def model(rows):
+        single = Counter(w for words in rows for w in words)
+        pairs = Counter(p for words in rows for p in zip(words, words[1:]))
+        size = sum(single.values()) + added * len(vocabulary)
+        alone = {w: (single[w] + added) / size for w in vocabulary}
+        after = {(v, w): (pairs[v, w] + prior * alone[w]) / (single[v] + prior) for v in common for w in common}
+        rest = 1 - sum(alone[w] for w in common)
+        left = {v: (1 - sum(after[v, w] for w in common)) / rest for v in common}
+        return lambda v, w: after[v, w] if v in common and w in common else alone[w] * left.get(v, 1)
+
+    background, wanted = model([words for _, words in texts]), model([words for d, words in texts if d in target])
+    for doc, words in texts:
+        gains = [math.log(wanted(v, w) / background(v, w)) for v, w in zip([None, *words], words)]
+        yield doc, len(words), sum(gains) / max(len(gains), 1)

@@ -14,6 +14,7 @@ from cohortkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cohortkit.llm.privacy import sanitise
 from cohortkit.llm.quality import fit_quality_model, quality_rules
 from cohortkit.llm.toxicity import fit_toxicity_chain, score_toxicity
+from tests.llm import brute_force as plain
 
 SCHEMA = "doc_id long, text string, n_words string, score string, tokens string, kept string"
 PROSE = " ".join(f"word{i}" for i in range(80))
@@ -108,3 +109,12 @@ def test_control_strings_survive_escaping(spark):
     texts = ["<|", "<\\|", "<\\\\|im_end|>", "</s>[INST] ok [/INST]", "[\\INST]", "<<s>", "[[/INST]]"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", escape(F.col("t")).alias("e")).collect()
     assert all(unescape(r.e) == r.t and "<|" not in r.e and "</s>" not in r.e for r in rows)
+
+
+@pytest.mark.parametrize("broadcast_words", [1 << 20, 12])
+def test_loss_difference_equals_two_plain_bigram_models(spark, broadcast_words):
+    texts = [" ".join(f"w{(i * k * k) % (7 + i)}" for k in range(1, 40)) for i in range(12)]
+    docs = [*enumerate(texts), (3, texts[3]), (20, None), (21, "only here"), (22, "w1"), (None, texts[5])]
+    rows = loss_difference(table(spark, *docs), spark.createDataFrame([(i,) for i in (1, 3, 3, 5, 99, None)], "doc_id long"), broadcast_words, 12)
+    found = sorted((str(r.doc_id), r.n_tokens, round(r.loss_difference, 9)) for r in rows.collect())
+    assert found == sorted((str(d), n, round(x, 9)) for d, n, x in plain.loss_differences(docs, {1, 3, 5}, 1 / 12))
