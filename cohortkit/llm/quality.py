@@ -13,13 +13,14 @@ from pyspark.sql import types as T
 
 from cohortkit.llm.linear import calibrate, fit_sparse, sigmoid
 from cohortkit.llm.samples import labelled_sample
-from cohortkit.llm.textblocks import NOT_SPACE, Block, Words, add_text_columns, byte_set, mix
+from cohortkit.llm.textblocks import NOT_SPACE, Block, Words, add_text_columns, blocks, byte_set, mix
 
 BUCKETS = 1 << 17
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_PROBABILITY = 0.5
 SAMPLE_ROWS = 1500  # labelled documents of each class that the classifier is fitted on
+SLICE_BYTES = 1 << 20  # of text whose groups of bytes are hashed at once, so that long texts take no more memory
 
 _SYMBOL = byte_set(*((ord(c),) * 2 for c in "#*$%&|<>"))
 _CODE_POINT = ~byte_set((0x80, 0xBF))
@@ -43,16 +44,18 @@ class QualityModel:
 
 def _grams(block: Block, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Text and hash bucket of each n-gram, and their number per text: single
-    words, pairs of words, and groups of three bytes. Case is kept."""
+    words, pairs of words, and groups of three bytes (in slices). Case is kept."""
     for size in (1, 2):
         at, hashes = words.windows(size)
         text = words.text[at]
         yield text, (mix(hashes + np.uint64(size)) % np.uint64(BUCKETS)).astype(np.int64), np.bincount(text, minlength=len(block))
-    data = block.data.astype(np.uint64)
-    text = np.repeat(np.arange(len(block)), np.diff(block.offsets))
-    at = np.flatnonzero(text[:-2] == text[2:]) if len(data) > 2 else np.empty(0, np.int64)
-    code = (data[at] << np.uint64(16)) | (data[at + 1] << np.uint64(8)) | data[at + 2] if len(at) else np.empty(0, np.uint64)
-    yield text[at], (mix(code + np.uint64(3)) % np.uint64(BUCKETS)).astype(np.int64), np.bincount(text[at], minlength=len(block))
+    count = np.maximum(np.diff(block.offsets) - 2, 0)
+    for start in range(0, len(block.data) - 2, SLICE_BYTES):
+        data = block.data[start : start + SLICE_BYTES + 2].astype(np.uint64)
+        text = np.searchsorted(block.offsets, np.arange(start, start + len(data)), "right") - 1
+        inside = text[:-2] == text[2:]
+        code = ((data[:-2] << np.uint64(16)) | (data[1:-1] << np.uint64(8)) | data[2:])[inside]
+        yield text[:-2][inside], (mix(code + np.uint64(3)) % np.uint64(BUCKETS)).astype(np.int64), count
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = SAMPLE_ROWS) -> QualityModel:
@@ -66,17 +69,19 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), schema)
+        if not len(table):
+            return
         table = table.take(np.argsort(table["doc_id"].to_numpy(), kind="stable"))
         target = table["quality"].to_numpy().astype(float)
-        block = Block.of(table["text"].to_pylist())
-        words = block.words(NOT_SPACE)
         held = np.arange(len(target)) % 3 == 2
         keys, values = [], []
-        for text, bucket, count in _grams(block, words):
-            key, times = np.unique(text * BUCKETS + bucket, return_counts=True)
-            keys.append(key)
-            values.append(times / count[key // BUCKETS])
-        key, value = np.concatenate(keys), np.concatenate(values)
+        for start, _, block in blocks(table["text"].combine_chunks()):
+            for text, bucket, count in _grams(block, block.words(NOT_SPACE)):
+                key, times = np.unique(text * BUCKETS + bucket, return_counts=True)
+                keys.append(key + start * BUCKETS)
+                values.append(times / count[key // BUCKETS])
+        key, which = np.unique(np.concatenate(keys), return_inverse=True)
+        value = np.bincount(which, np.concatenate(values))
         row, column = key // BUCKETS, key % BUCKETS
         train = ~held[row]
         place = np.cumsum(~held) - 1
