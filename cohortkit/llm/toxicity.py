@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cohortkit.llm.linear import calibrate, fit_sparse, sigmoid
 from cohortkit.llm.samples import labelled_sample
-from cohortkit.llm.textblocks import ALPHANUMERIC, Block, add_text_columns
+from cohortkit.llm.textblocks import ALPHANUMERIC, Block, add_text_columns, blocks
 
 BUCKETS = 1 << 18
 FOLDS = 3
@@ -88,8 +88,11 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), schema)
+        if not len(table):
+            return
         table = table.take(np.argsort(table["doc_id"].to_numpy(), kind="stable"))
-        row, column = _present(Block.of(table["text"].to_pylist()))
+        present = [(start, *_present(block)) for start, _, block in blocks(table["text"].combine_chunks())]
+        row, column = np.concatenate([start + row for start, row, _ in present]), np.concatenate([column for *_, column in present])
         fold, before, chain = np.arange(len(table)) % FOLDS, np.zeros((len(table), 0)), []
         for category in categories:
             link, unseen = _fit_link(category, row, column, before, table[category].to_numpy().astype(float), fold)
