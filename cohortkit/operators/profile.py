@@ -52,7 +52,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     columns, the shortest and longest value in characters.
 
     The table is stacked into (column, value) pairs and counted per distinct
-    pair first, so every later step works on distinct values only.
+    pair first, so every later step works on distinct values only. An empty
+    table gives a row of zeros per column.
     """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     def entry(f):
@@ -68,7 +69,9 @@ def column_profile(df: DataFrame) -> DataFrame:
     per_value = stacked.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("c"), F.min("len").alias("len")
     )
-    return per_value.groupBy("column_name").agg(
+    none = [F.struct(F.lit(c), F.lit(None).cast("string"), F.lit(0).cast("bigint"), F.lit(None).cast("int")) for c in df.columns]
+    counted = per_value.union(df.sparkSession.range(1).select(F.inline(F.array(*none))))
+    return counted.groupBy("column_name").agg(
         F.sum("c").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).cast("bigint").alias("nulls"),
         F.count("value").cast("bigint").alias("distinct_values"),

@@ -41,7 +41,7 @@ def duplicate_audit(raw: DataFrame, id_header: str, table: str) -> DataFrame:
     ids = raw.select(normalize_key(raw[id_header]).alias("pid")).groupBy("pid").agg(F.count(F.lit(1)).alias("c"))
     return ids.agg(
         F.lit(table).alias("source_table"),
-        F.sum("c").cast("bigint").alias("rows_before"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).cast("bigint").alias("rows_after"),
     ).withColumn("rows_dropped", F.col("rows_before") - F.col("rows_after"))
 
