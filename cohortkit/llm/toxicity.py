@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import erfc
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ BUCKETS = 1 << 18
 FOLDS = 3
 SAMPLE_ROWS = 2500  # labelled documents of each combination of labels that the chain is fitted on
 MIN_PROBABILITY = 0.5
-MIN_GAIN = 2e-2  # L1 penalty of the first fit: words that tell the classes apart by less are left out of the second
+MIN_HOLDERS = 3  # sample texts that hold a word before it can count
+MAX_BY_CHANCE = 0.2  # expected share of the chosen words that only seem to tell the classes apart
 
 
 @dataclass
@@ -48,6 +50,33 @@ def _present(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return key // BUCKETS, key % BUCKETS
 
 
+def _telling(column: np.ndarray, toxic: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Which words tell the classes apart, from the entries' words and classes.
+
+    Each word gets a likelihood-ratio test of whether both classes hold it
+    equally often, so a word of a small group counts if it is sure enough,
+    however few of all toxic texts hold it. The limit for the tests bounds the
+    share of words chosen by chance (Benjamini and Hochberg).
+    """
+    size = np.array([np.sum(target == 0), np.sum(target > 0)], float)[:, None]
+    held = np.stack([np.bincount(column[toxic == k], minlength=BUCKETS) for k in (False, True)])
+    tested = np.flatnonzero(held.sum(axis=0) >= MIN_HOLDERS)
+    telling = np.zeros(BUCKETS, bool)
+    if not len(tested) or not size.all():
+        return telling
+    held = held[:, tested]
+    share = held.sum(axis=0) / size.sum()
+    ratio = np.zeros(len(tested))
+    for seen, expected in ((held, size * share), (size - held, size * (1 - share))):
+        ratio += 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=0)
+    chance = np.array([erfc(x) for x in np.sqrt(np.maximum(ratio, 0) / 2)])
+    ranked = np.sort(chance)
+    passed = np.flatnonzero(ranked <= MAX_BY_CHANCE * np.arange(1, len(ranked) + 1) / len(ranked))
+    if len(passed):
+        telling[tested[chance <= ranked[passed[-1]]]] = True
+    return telling
+
+
 def _fit_link(category: str, row: np.ndarray, column: np.ndarray, before: np.ndarray, target: np.ndarray, fold: np.ndarray) -> tuple[Link, np.ndarray]:
     """The category's model on all rows, and each row's probability from models that did not see it."""
     n, extra = len(target), before.shape[1]
@@ -57,10 +86,10 @@ def _fit_link(category: str, row: np.ndarray, column: np.ndarray, before: np.nda
 
     def fit(chosen: np.ndarray) -> Link:
         place, use = np.cumsum(chosen) - 1, chosen[rows]
-        data, size = (place[rows[use]], columns[use], values[use]), BUCKETS + extra
-        telling = fit_sparse(*data, target[chosen], size, l2=1e-5, l1=MIN_GAIN, steps=60)[0] != 0
-        some = telling[data[1]]
-        weights, bias = fit_sparse(*(x[some] for x in data), target[chosen], size, l2=1e-4)
+        words = column[chosen[row]]
+        telling = _telling(words, target[row[chosen[row]]] > 0, target[chosen])
+        use &= np.concatenate([telling, np.ones(extra, bool)])[columns]
+        weights, bias = fit_sparse(place[rows[use]], columns[use], values[use], target[chosen], BUCKETS + extra, l2=1e-3)
         return Link(category, weights[:BUCKETS].astype(np.float32), weights[BUCKETS:], bias, 1.0, 0.0)
 
     held_scores = np.zeros(n)

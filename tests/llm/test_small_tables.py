@@ -67,6 +67,16 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [7, 9]
 
 
+def test_toxic_words_of_a_small_group_count(spark):
+    # Made-up words; 8 of 208 toxic texts are in another language.
+    toxic = [f"you are vile{i % 3} number{i}" for i in range(200)] + [f"du bist zlorb nummer{i}" for i in range(8)]
+    clean = [f"you are kind{i % 3} number{i}" for i in range(200)] + [f"du bist nett nummer{i}" for i in range(100)]
+    docs = table(spark, *enumerate([*toxic, *clean, "er ist zlorb", "er ist nett"]))
+    known = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(toxic) + len(clean))], "doc_id long, toxic int")
+    scored = {r.text: r.toxic for r in score_toxicity(docs, fit_toxicity_chain(docs, known, ["toxic"])).collect()}
+    assert scored["er ist zlorb"] and not scored["er ist nett"]
+
+
 def test_a_term_that_keeps_standing_by_an_address_is_taken_out(spark):
     # Made-up names and addresses.
     rows = [(i, f"{w} Zorblatt wrote to z.b@mail.example from {w}") for i, w in enumerate(["alpha", "beta", "gamma", "delta"])]
