@@ -177,12 +177,14 @@ def _links_in_group(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_id`` and ``class_id`` (the class's smallest ``doc_id``) of every row.
+    """``doc_id``, ``text_id``, ``class_id`` (the class's smallest ``doc_id``) and ``component`` of every row.
 
     Texts are linked if the multisets of their five-word shingles have a
     Jaccard similarity of at least 0.8; a class holds all texts that links
     connect. Equal texts are one class. Null and empty texts are each alone,
-    and rows without an id get the class of their text.
+    and rows without an id get the class of their text. ``component``, the
+    ``text_id`` of one of its texts, tells classes apart even where ids are
+    null or stand for several texts; all null and empty texts share one.
 
     Equal texts count once from the start. In each band with several texts,
     all are first compared with one of them, the one that shares most bands
@@ -228,23 +230,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     place = place.select("text_id", "doc_id", F.coalesce("root", "text_id").alias("node")).join(second, "node", "left")
     place = tables.keep(place.select("text_id", "doc_id", F.coalesce("root", "node").alias("component")))
     classes = place.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    place = place.join(classes, "component").select("text_id", "class_id")
+    place = place.join(classes, "component").select("text_id", "class_id", "component")
     empty = F.col("text_id") == F.unhex(F.md5(F.lit("")))
     return docs.select("doc_id", text_id).join(place, "text_id").select(
-        "doc_id", "text_id", F.when(empty, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")
+        "doc_id", "text_id", F.when(empty, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), "component"
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keeps one row of each class of near duplicates: that of the smallest id
-    (of equal ids, the first text in byte order). Null and empty texts stay,
+    (null last; of equal ids, the text with the smallest ``text_id``). Null and empty texts stay,
     but repeated rows of one id are one row."""
     tables = WorkTables(docs.sparkSession, "near-duplicates")
-    found = tables.keep(near_duplicates(docs))
+    found = tables.keep(near_duplicates(docs).select("doc_id", "text_id", "component"))
     empty = F.unhex(F.md5(F.lit("")))
     alone = found.where(F.col("text_id") == empty).select("doc_id", "text_id").distinct()
-    first = found.where(F.col("text_id") != empty).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    first = first.groupBy("class_id").agg(F.min("text_id").alias("text_id")).withColumnRenamed("class_id", "doc_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    first = found.where(F.col("text_id") != empty).groupBy("component").agg(F.min(place).alias("first")).select("first.doc_id", "first.text_id")
     chosen = first.unionByName(alone).select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"))
     keyed = docs.withColumn("_text", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     same = keyed["doc_id"].eqNullSafe(chosen["_doc_id"]) & (keyed["_text"] == chosen["_text_id"])

@@ -67,6 +67,13 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [7, 9]
 
 
+def test_unrelated_texts_stay_under_null_and_equal_ids(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(80)) for name in ("red", "green", "blue", "grey", "pink")}
+    rows = [(None, "red"), (None, "green"), (None, "green"), (5, "blue"), (5, "grey"), (6, "grey"), (None, "pink"), (7, "pink")]
+    kept = drop_near_duplicates(table(spark, *((i, texts[name]) for i, name in rows))).collect()
+    assert sorted((str(r.doc_id), r.text[:4]) for r in kept) == [("5", "blue"), ("5", "grey"), ("7", "pink"), ("None", "gree"), ("None", "red0")]
+
+
 def test_toxic_words_of_a_small_group_count(spark):
     # Made-up words; 8 of 208 toxic texts are in another language.
     toxic = [f"you are vile{i % 3} number{i}" for i in range(200)] + [f"du bist zlorb nummer{i}" for i in range(8)]
