@@ -1,20 +1,25 @@
-"""Ready-to-run jobs over a folder with ``documents``, ``labels``, ``benchmark``
-and ``conversations`` tables. Each takes the session and the folder."""
+"""Ready-to-run jobs over a folder with ``documents``, ``labels``, ``benchmark``,
+``embeddings`` and ``conversations`` tables. Each takes the session and the folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import byte_bpe, privacy
+from cohortkit.llm.clustering import cluster_vectors
+from cohortkit.llm.compression import compress
 from cohortkit.llm.decontamination import benchmark_matches
 from cohortkit.llm.language_model import loss_difference
 from cohortkit.llm.licenses import license_scan
 from cohortkit.llm.line_dedup import remove_repeated_lines
 from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.quality import fit_quality_model, quality_rules
+from cohortkit.llm.ranking import fit_ranking, rank_documents
+from cohortkit.operators.joins import join_splitting_hot_keys
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +109,29 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates(_texts(spark, data_dir)).select("doc_id", "class_id")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector, and how far its members lie from its centroid."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    name = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", name.alias("centroid_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned without the fifth of the labels that is held out."""
+    docs = _texts(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    ranking = fit_ranking(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return rank_documents(docs, ranking).select("doc_id", held_out.alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's short code, and how much is lost by it for the vector and for all of its label."""
+    codes, books = compress(_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    codes = codes.withColumn("of", F.coalesce(F.col("label").cast("string"), F.lit("none")))
+    lost = codes.groupBy(F.col("of").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_splitting_hot_keys(codes, lost, "of", "same").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

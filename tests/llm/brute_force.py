@@ -137,3 +137,57 @@ def loss_differences(docs, target, pair_share=1 / 1024, added=0.5, prior=8.0):
     for doc, words in texts:
         gains = [math.log(wanted(v, w) / background(v, w)) for v, w in zip([None, *words], words)]
         yield doc, len(words), sum(gains) / max(len(gains), 1)
+
+
+def whole_vectors(rows, scale):
+    """(id, label, components) of usable vectors, by id."""
+    found = [(i, label, tuple(math.floor(scale * x) for x in v)) for i, v, label in rows if v and all(x is not None and math.isfinite(x) for x in v)]
+    return sorted(found, key=lambda r: (r[0] is None, r[0], r[2]))
+
+
+def nearest(vector, points):
+    return min((sum((x - y) ** 2 for x, y in zip(vector, p)), k) for k, p in enumerate(points))
+
+
+def moved(points, members):
+    return [tuple(sum(x) // len(m) for x in zip(*m)) if (m := members.get(k)) else p for k, p in enumerate(points)]
+
+
+def vector_clusters(rows, clusters=16, rounds=3, size=64, scale=64):
+    vectors = [r for r in whole_vectors(rows, scale) if len(r[2]) == size]
+    named = [r for r in vectors if r[0] is not None]
+    points = [v for _, _, v in sorted(named, key=lambda r: (sha(f"1:{r[0]}"), r[2]))[:clusters]]
+    for turn in range(rounds + 1):
+        places = [nearest(v, points) for _, _, v in vectors]
+        if turn < rounds:
+            members = {}
+            for (_, k), (_, _, v) in zip(places, vectors):
+                members.setdefault(k, []).append(v)
+            points = moved(points, members)
+    inertia = Counter()
+    for d, k in places:
+        inertia[k] += d
+    for (i, _, _), (d, k) in zip(vectors, places):
+        yield i, k, d, inertia[k], sum(inertia.values()), sha(",".join(map(str, points[k])))
+
+
+def vector_codes(rows, parts=4, entries=256, rounds=4, size=64, scale=1024):
+    vectors = [r for r in whole_vectors(rows, scale) if len(r[2]) == size]
+    width = size // parts
+    cut = [[v[p * width : (p + 1) * width] for _, _, v in vectors] for p in range(parts)]
+    books, places = [c[:entries] for c in cut], []
+    for turn in range(rounds + 1):
+        places = [[nearest(v, book) for v in c] for c, book in zip(cut, books)]
+        if turn < rounds:
+            for p in range(parts):
+                members = {}
+                for (_, k), v in zip(places[p], cut[p]):
+                    members.setdefault(k, []).append(v)
+                books[p] = moved(books[p], members)
+    digest = sha(",".join(str(x) for book in books for entry in book for x in entry))
+    lost = [sum(places[p][n][0] for p in range(parts)) for n in range(len(vectors))]
+    by_label = Counter()
+    for (_, label, _), e in zip(vectors, lost):
+        by_label[label] += e
+    for n, (i, label, _) in enumerate(vectors):
+        yield i, "".join(f"{places[p][n][1]:02x}" for p in range(parts)), lost[n], by_label[label], digest
