@@ -74,3 +74,10 @@ def parse_timestamp(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) ->
         .when(n == 8, _parse_one(c, "yyyyMMdd"))
     )
     return out.cast("timestamp_ntz")
+
+
+def utc_micros(c: Column | str) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz`` read as UTC, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    seconds = F.unix_date(c.cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("second"), c) * 1_000_000).cast("bigint")
