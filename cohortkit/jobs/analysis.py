@@ -13,9 +13,10 @@ from cohortkit.jobs import inputs
 from cohortkit.jobs import sql_common as _q
 from cohortkit.plans import analysis as A
 from cohortkit.plans import cohort as plan
+from cohortkit.plans import episodes, subgroups
 from cohortkit.plans import transitions as T
 from cohortkit.plans import utilization as U
-from cohortkit.sources.extracts import PATIENT_EXTRACT, read_extract
+from cohortkit.sources.extracts import ENCOUNTER_EXTRACT, PATIENT_EXTRACT, read_extract
 from cohortkit.sources.headers import matched
 
 
@@ -143,6 +144,21 @@ def activation_by_main_department(spark: SparkSession, data_dir: str) -> DataFra
     return U.activation_by_main_department(raw, m["patient_id"], dept, inputs.clean_patients(spark, data_dir))
 
 
+def lowest_engagement_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of characteristics with a lower rate than every broader group."""
+    return subgroups.lowest_subgroups(inputs.clean_patients(spark, data_dir))
+
+
+def shrunken_department_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activation reach per department, with small departments drawn towards the overall rate."""
+    return subgroups.shrunken_rates(department_activation_reach(spark, data_dir))
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's visits grouped into episodes with gaps of at most 30 days."""
+    return episodes.care_episodes(plan.encounter_rows(read_extract(spark, data_dir, ENCOUNTER_EXTRACT), ENCOUNTER_EXTRACT))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _DIMS = ("birth_year_bin", "omb_race", "omb_ethnicity", "smoking_group", "sex_assigned_at_birth")
@@ -294,3 +310,31 @@ ACTIVATION_BY_MAIN_DEPARTMENT_SQL = (
     "QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY k DESC, department ASC NULLS FIRST) = 1) d "
     "ON c.patient_id = d.patient_id GROUP BY d.main_department"
 )
+
+LOWEST_ENGAGEMENT_SUBGROUPS_SQL = (
+    f"WITH g AS (SELECT {', '.join(_DIMS)}, grouping({', '.join(_DIMS)})::INTEGER AS open, count(patient_id)::BIGINT AS n, "
+    f"{_RATE} AS activation_rate FROM ({_q.CLEAN_A}) GROUP BY CUBE ({', '.join(_DIMS)})), "
+    "lower AS (SELECT * FROM g WHERE n >= 100 AND open < 31 AND NOT EXISTS (SELECT 1 FROM g b "
+    "WHERE b.open <> g.open AND (b.open & g.open) = g.open AND b.activation_rate <= g.activation_rate AND "
+    + " AND ".join(f"(b.open & {16 >> i} > 0 OR b.{d} = g.{d})" for i, d in enumerate(_DIMS))
+    + f")) SELECT {', '.join(_DIMS)}, n, activation_rate, (rank() OVER (ORDER BY activation_rate))::INTEGER AS position FROM lower"
+)
+
+SHRUNKEN_DEPARTMENT_RATES_SQL = (
+    f"WITH d AS ({DEPARTMENT_ACTIVATION_REACH_SQL}), "
+    "t AS (SELECT count(*) - 1.0::DOUBLE AS k, sum(patients)::DOUBLE AS n, sum(patients::DOUBLE * patients) AS squares, "
+    "sum(activated_patients)::DOUBLE / sum(patients) AS m FROM d), "
+    "s AS (SELECT k, n, squares, m, (SELECT sum(patients * (reach - m) * (reach - m)) FROM d) / nullif(m * (1 - m), 0) AS scatter FROM t), "
+    "r AS (SELECT m, least(greatest(coalesce((scatter - k) / nullif(n - squares / n - k, 0), 0), 0), 1) AS r FROM s) "
+    "SELECT d.*, (r * activated_patients + (1 - r) * m) / (r * patients + 1 - r) AS shrunken_rate FROM d, r"
+)
+
+CARE_EPISODES_SQL = (
+    f"WITH v AS (SELECT {_q.trim('PatientDurableKey')} AS patient_id, CAST({_q.parse_date('Date')} AS DATE) AS day, EncounterKey "
+    "FROM encounter_extract), "
+    "d AS (SELECT patient_id, day, count(nullif(EncounterKey, '')) AS k FROM v WHERE patient_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL), "
+    "s AS (SELECT *, CASE WHEN day - lag(day) OVER (PARTITION BY patient_id ORDER BY day) <= 30 THEN 0 ELSE 1 END AS starts FROM d), "
+    "e AS (SELECT *, (sum(starts) OVER (PARTITION BY patient_id ORDER BY day))::BIGINT AS episode FROM s) "
+    "SELECT patient_id, episode, min(day) AS start_date, max(day) AS end_date, count(*)::BIGINT AS visit_days, "
+    "sum(k)::BIGINT AS encounter_count FROM e GROUP BY ALL"
+)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.jobs import sql_common as _q
 from cohortkit.plans import cohort as plan
 from cohortkit.operators.profile import distinct_values, table_shape
-from cohortkit.plans import linkage, quality
+from cohortkit.plans import drift, linkage, quality
 from cohortkit.session import work_dir
 from cohortkit.sources.extracts import (
     ALL_TABLES,
@@ -51,6 +51,11 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.required_columns_check(spark, _schemas(spark, data_dir))
 
 
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New answers and the change of mix in each month's patient extracts."""
+    return _union([drift.extract_drift(read_extract(spark, data_dir, t), t) for t in PATIENT_TABLES])
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by keeping one row per patient, per patient extract."""
     parts = []
@@ -384,3 +389,26 @@ EXTRACT_PROFILE_SQL = " UNION ALL ".join(
     for t, cols in _EXTRACT_COLUMNS.items()
     for c, text in [("src_file", True), ("src_line", False), ("extracted_at", False), *[(x, True) for x in cols]]
 )
+
+
+def _answers_sql(table: str, headers: dict) -> str:
+    """One row per distinct landed row and field, with its month and cleaned answer."""
+    rows = f"SELECT DISTINCT ON (src_file, src_line) *, CAST(date_trunc('month', timezone('UTC', extracted_at)) AS DATE) AS month FROM {table}"
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS source_table, '{field}' AS field, month, lower({_q.clean(header)}) AS value FROM ({rows})"
+        for field, header in headers.items()
+        if header and field != "patient_id"
+    )
+
+
+EXTRACT_DRIFT_SQL = (
+    f"WITH a AS ({_answers_sql('patient_extract', _q.PATIENT_HEADERS_A)} UNION ALL "
+    f"{_answers_sql('patient_extract_alt', _q.PATIENT_HEADERS_B)}), "
+    "m AS (SELECT DISTINCT source_table, field, month FROM a), "
+    "c AS (SELECT m.*, a.value, count(*) FILTER (a.month = m.month) AS now, count(*) FILTER (a.month < m.month) AS before "
+    "FROM m JOIN a ON m.source_table = a.source_table AND m.field = a.field AND a.month <= m.month GROUP BY ALL), "
+    "s AS (SELECT *, sum(now) OVER w AS rows, sum(before) OVER w AS rows_before FROM c WINDOW w AS (PARTITION BY source_table, field, month)) "
+    "SELECT source_table, field, month, rows::BIGINT AS rows, "
+    "coalesce(list(value ORDER BY value) FILTER (before = 0), []) AS new_values, "
+    "sum(abs(now::DOUBLE / rows - before::DOUBLE / rows_before)) / 2 AS distance FROM s WHERE rows_before > 0 GROUP BY ALL"
+)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cohortkit.jobs import sql_common as _q
 from cohortkit.plans import cohort as plan
 from cohortkit.plans.job import run_cohort_job
+from cohortkit.plans.sharing import shareable_rows
 from cohortkit.session import work_dir
-from cohortkit.sources.outputs import publish
+from cohortkit.sources.outputs import publish, read_output_as_text
 from cohortkit.sources.extracts import (
     ENCOUNTER_EXTRACT,
     ENCOUNTER_EXTRACT_ALT,
@@ -142,6 +143,21 @@ def cohort_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole site A job with its five outputs as headed CSV files; returns
+    patient_master as a plain CSV reader gets it back."""
+    out_dir = work_dir(spark, "cohort_csv_export")
+    patients, encounters = (read_extract(spark, data_dir, t) for t in (PATIENT_EXTRACT, ENCOUNTER_EXTRACT))
+    run_cohort_job(spark, patients, out_dir, encounters, fmt="csv")
+    return read_output_as_text(spark, out_dir, "patient_master")
+
+
+def shareable_patient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients without ids, dates and rare combinations of characteristics; published as its own table."""
+    shared = shareable_rows(plan.patient_master(_clean(spark, data_dir), _summary(spark, data_dir)))
+    return publish(spark, work_dir(spark, "shareable_patient_table"), {"shareable_patient_table": shared})["shareable_patient_table"]
+
+
 def cohort_build_alt_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job over site B's extracts and header spellings."""
     return run_cohort_job(
@@ -194,3 +210,24 @@ PATIENT_MASTER_MULTI_SITE_SQL = _q.master_sql(
     "max(last_encounter_date) AS last_encounter_date FROM ("
     f"{_q.SUMMARY_A} UNION ALL {_q.SUMMARY_B}) GROUP BY patient_id",
 )
+
+COHORT_CSV_EXPORT_SQL = "SELECT " + ", ".join(
+    f"coalesce({'strftime(last_encounter_date, $$%Y-%m-%d %H:%M:%S$$)' if c == 'last_encounter_date' else c + '::VARCHAR'}, '') AS {c}"
+    for c in plan.MASTER_COLUMNS
+) + f" FROM ({_q.MASTER_A})"
+
+
+def _without_rare(source: str, hidden: str | None, smallest: int = 11) -> str:
+    """One turn of hiding ``hidden`` in rare combinations, or of leaving them out."""
+    alike = f"count(*) OVER (PARTITION BY {', '.join(plan.DIMENSIONS)}) >= {smallest}"
+    if hidden is None:
+        return f"SELECT * FROM ({source}) QUALIFY {alike}"
+    return f"SELECT * REPLACE (CASE WHEN {alike} THEN {hidden} END AS {hidden}) FROM ({source})"
+
+
+SHAREABLE_PATIENT_TABLE_SQL = (
+    "SELECT birth_year_bin, omb_race, omb_ethnicity, smoking_group, sex_assigned_at_birth, activated_flag, "
+    f"encounter_count_group FROM ({_q.MASTER_A})"
+)
+for _name in ("sex_assigned_at_birth", "smoking_group", "omb_ethnicity", "omb_race", "birth_year_bin", None):
+    SHAREABLE_PATIENT_TABLE_SQL = _without_rare(SHAREABLE_PATIENT_TABLE_SQL, _name)

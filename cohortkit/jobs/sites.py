@@ -1,7 +1,8 @@
 """Activation by site and by primary language.
 
 Language access is one of the barriers the activation analysis is meant to
-surface; only site B's extract records a primary language. The two-site view
+surface. Site B's extract records a primary language; site A keeps it in an
+extract of its own. The two-site view
 compares activation between the sites on the deduplicated two-site cohort,
 each patient counted once, at the site of their first extract row.
 """
@@ -11,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions import standardize_missing
+from cohortkit.functions import normalize_key, standardize_missing
 from cohortkit.jobs import sql_common as _q
 from cohortkit.operators.dedup import keep_first
 from cohortkit.operators.rates import ranked_rate_summary
 from cohortkit.plans import cohort as plan
-from cohortkit.sources.extracts import EXTRACT_ORDER, PATIENT_EXTRACT, PATIENT_EXTRACT_ALT, read_extract
+from cohortkit.plans.linkage import language_gaps
+from cohortkit.sources.extracts import EXTRACT_ORDER, PATIENT_EXTRACT, PATIENT_EXTRACT_ALT, PATIENT_LANGUAGE_EXTRACT, read_extract
 from cohortkit.sources.headers import Field, field_column, match_fields
 
 LANGUAGE_FIELD = Field("primary_language", ("PrimaryLanguage",))
@@ -43,6 +45,21 @@ def rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_rate_summary(first, "site")
 
 
+def language_access_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activation rate per primary language at both sites, against the site's overall rate."""
+    patients = plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
+    answers = read_extract(spark, data_dir, PATIENT_LANGUAGE_EXTRACT)
+    answers = answers.select(*EXTRACT_ORDER, normalize_key("PatientDurableKey").alias("patient_id"), F.col("PrimaryLanguage").alias("language"))
+    asked = keep_first(answers, ["patient_id"], list(EXTRACT_ORDER)).select("patient_id", "language")
+    site_a = patients.join(asked, "patient_id", "left").select("patient_id", "activated_flag", "language")
+
+    raw = read_extract(spark, data_dir, PATIENT_EXTRACT_ALT)
+    language = field_column(raw, match_fields(raw.columns, (LANGUAGE_FIELD,))["primary_language"])
+    rows = plan.clean_patient_rows(raw, PATIENT_EXTRACT_ALT, extra={"language": language})
+    site_b = keep_first(rows, ["patient_id"], list(EXTRACT_ORDER)).select("patient_id", "activated_flag", "language")
+    return language_gaps({"A": site_a, "B": site_b})
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 RATE_BY_PRIMARY_LANGUAGE_SQL = _q.ranked_summary_sql(
@@ -64,3 +81,16 @@ RATE_BY_SITE_SQL = _q.ranked_summary_sql(
     + ") QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY extracted_at, src_file, src_line) = 1",
     "site",
 )
+
+LANGUAGE_ACCESS_GAP_SQL = (
+    "WITH l AS (SELECT * FROM (SELECT *, " + _q.trim("PatientDurableKey") + " AS patient_id FROM patient_language_extract) "
+    "QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY extracted_at, src_file, src_line) = 1), "
+    f"p AS (SELECT 'A' AS site, a.activated_flag, l.PrimaryLanguage AS answer FROM ({_q.CLEAN_A}) a "
+    "LEFT JOIN l ON a.patient_id = l.patient_id WHERE a.patient_id IS NOT NULL UNION ALL "
+    f"SELECT 'B', {_q.flag('PORTAL_STATUS')}, Primary_Language FROM patient_extract_alt "
+    f"WHERE {_q.trim('Patient_Durable_Key')} IS NOT NULL QUALIFY row_number() OVER "
+    f"(PARTITION BY {_q.trim('Patient_Durable_Key')} ORDER BY extracted_at, src_file, src_line) = 1), "
+    f"g AS (SELECT site, lower({_q.clean('answer')}) AS language, count(*)::BIGINT AS n, sum(activated_flag) AS k FROM p GROUP BY ALL) "
+    "SELECT site, language, n, k::DOUBLE / n::DOUBLE AS activation_rate, k::DOUBLE / n::DOUBLE - "
+    "(sum(k) OVER (PARTITION BY site))::DOUBLE / (sum(n) OVER (PARTITION BY site))::DOUBLE AS gap FROM g"
+)

@@ -16,7 +16,7 @@ from cohortkit.plans.cohort import (
 from cohortkit.sources.extracts import ENCOUNTER_FIELDS, PATIENT_FIELDS
 from cohortkit.sources.headers import require_columns
 from cohortkit.sources.outputs import (
-    CSV_WRITE_OPTIONS,
+    CSV_READ_OPTIONS,
     commit,
     new_run_id,
     output_path,
@@ -78,5 +78,5 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str) -
     write_output(df, path, fmt)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_WRITE_OPTIONS).option("multiLine", "true").schema(df.schema)
+        reader = reader.options(**CSV_READ_OPTIONS).schema(df.schema)
     return reader.load(path)

@@ -1,13 +1,15 @@
-"""How encounter rows link to the cleaned patients: orphans, patients without
-visits, quarantine of unusable rows, and per-field conflicts between a
-patient's repeated extract rows."""
+"""How rows of different extracts link up: orphans, patients without visits,
+quarantine of unusable rows, per-field conflicts between a patient's repeated
+extract rows, and languages that one site keeps apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions import normalize_key, parse_timestamp
+from cohortkit.functions import normalize_key, parse_timestamp, standardize_missing
 from cohortkit.operators.joins import join_splitting_hot_keys
 
 CONFLICT_FIELDS = (
@@ -82,3 +84,17 @@ def duplicate_patient_conflicts(rows: DataFrame) -> DataFrame:
         .agg(F.sum("c").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_values"))
         .where((F.col("rows") >= 2) & (F.col("distinct_values") > 1))
     )
+
+
+def language_gaps(sites: dict[str, DataFrame]) -> DataFrame:
+    """Activation rate per site and language, and its gap to the rate of all the site's patients.
+
+    Each site has one row per patient with ``activated_flag`` and the raw
+    ``language``. Patients without an id are left out.
+    """
+    named = (rows.where(F.col("patient_id").isNotNull()).withColumn("site", F.lit(site)) for site, rows in sites.items())
+    language = F.lower(standardize_missing("language")).alias("language")
+    groups = reduce(DataFrame.unionByName, named).groupBy("site", language).agg(F.count(F.lit(1)).alias("n"), F.sum("activated_flag").alias("k"))
+    site = Window.partitionBy("site")
+    rate, overall = F.col("k") / F.col("n"), F.sum("k").over(site) / F.sum("n").over(site)
+    return groups.select("site", "language", "n", rate.alias("activation_rate"), (rate - overall).alias("gap"))

@@ -24,6 +24,7 @@ PATIENT_EXTRACT = "patient_extract"
 PATIENT_EXTRACT_ALT = "patient_extract_alt"
 ENCOUNTER_EXTRACT = "encounter_extract"
 ENCOUNTER_EXTRACT_ALT = "encounter_extract_alt"
+PATIENT_LANGUAGE_EXTRACT = "patient_language_extract"
 
 PATIENT_TABLES = (PATIENT_EXTRACT, PATIENT_EXTRACT_ALT)
 ENCOUNTER_TABLES = (ENCOUNTER_EXTRACT, ENCOUNTER_EXTRACT_ALT)
