@@ -22,67 +22,67 @@ from cohortkit.sources.headers import matched
 
 def rates_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation rate for every value of the five characteristics."""
-    return A.dimension_rates(inputs.clean_patients(spark, data_dir))
+    return A.dimension_rates(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def extreme_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest- and lowest-activation value of each characteristic, ties kept."""
-    return A.extremes(inputs.clean_patients(spark, data_dir))
+    return A.extremes(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def rate_gap_vs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's rate against the overall rate and its characteristic's best."""
-    return A.rate_gap_vs_overall(inputs.clean_patients(spark, data_dir))
+    return A.rate_gap_vs_overall(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def age_standardized_rate_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race rates adjusted to the overall birth-year mix."""
-    return A.age_standardized_rate_by_race(inputs.clean_patients(spark, data_dir))
+    return A.age_standardized_rate_by_race(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def rate_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group rates with 95% Wilson score intervals."""
-    return A.rate_confidence_intervals(inputs.clean_patients(spark, data_dir))
+    return A.rate_confidence_intervals(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def activation_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of activation against each characteristic."""
-    return A.activation_chi_square(inputs.clean_patients(spark, data_dir))
+    return A.activation_chi_square(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def small_cell_suppressed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates by characteristic with groups under 11 patients suppressed."""
-    return A.small_cell_suppressed_rates(inputs.clean_patients(spark, data_dir))
+    return A.small_cell_suppressed_rates(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def rate_by_race_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate for each race category and birth-year bin combination."""
-    return A.rate_by_race_and_age(inputs.clean_patients(spark, data_dir))
+    return A.rate_by_race_and_age(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def rate_by_usage_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate by encounter usage band."""
-    return A.rate_by_usage_band(inputs.master(spark, data_dir))
+    return A.rate_by_usage_band(inputs.master(spark, data_dir, inputs.FLAG))
 
 
 def usage_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and share per usage band, empty bands included."""
-    return A.usage_band_distribution(spark, inputs.master(spark, data_dir))
+    return A.usage_band_distribution(spark, inputs.master(spark, data_dir, inputs.FLAG))
 
 
 def encounter_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean encounters per patient by characteristic and activation."""
-    return A.encounter_counts_by_group(inputs.master(spark, data_dir))
+    return A.encounter_counts_by_group(inputs.master(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def top_utilizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred patients with the most encounters."""
-    return A.top_utilizers(inputs.master(spark, data_dir), 100)
+    return A.top_utilizers(inputs.master(spark, data_dir, inputs.FLAG), 100)
 
 
 def encounter_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of encounters per patient."""
-    return U.encounter_count_quantiles(inputs.master(spark, data_dir))
+    return U.encounter_count_quantiles(inputs.master(spark, data_dir, inputs.FLAG))
 
 
 def encounter_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,19 +105,19 @@ def department_activation_reach(spark: SparkSession, data_dir: str) -> DataFrame
     """Distinct known patients per department and the share activated."""
     raw, m = inputs.encounters(spark, data_dir)
     dept = matched(m, "department", "encounters")
-    return U.department_activation_reach(raw, m["patient_id"], dept, inputs.clean_patients(spark, data_dir))
+    return U.department_activation_reach(raw, m["patient_id"], dept, inputs.clean_patients(spark, data_dir, inputs.FLAG))
 
 
 def encounter_type_mix_by_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit types of patients with and without an activated portal."""
     raw, m = inputs.encounters(spark, data_dir)
     kind = matched(m, "encounter_type", "encounters")
-    return U.encounter_type_mix(raw, m["patient_id"], kind, inputs.clean_patients(spark, data_dir))
+    return U.encounter_type_mix(raw, m["patient_id"], kind, inputs.clean_patients(spark, data_dir, inputs.FLAG))
 
 
 def activation_by_first_visit_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate by the year of each patient's first recorded visit."""
-    return U.activation_by_first_visit_year(inputs.clean_patients(spark, data_dir), inputs.visits(spark, data_dir))
+    return U.activation_by_first_visit_year(inputs.clean_patients(spark, data_dir, inputs.FLAG), inputs.visits(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,19 +134,19 @@ def activation_by_extract_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def activation_by_visit_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation rate by days since each patient's last visit."""
-    return A.activation_by_visit_recency(inputs.master(spark, data_dir))
+    return A.activation_by_visit_recency(inputs.master(spark, data_dir, inputs.FLAG))
 
 
 def activation_by_main_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation rate by each patient's most-visited department."""
     raw, m = inputs.encounters(spark, data_dir)
     dept = matched(m, "department", "encounters")
-    return U.activation_by_main_department(raw, m["patient_id"], dept, inputs.clean_patients(spark, data_dir))
+    return U.activation_by_main_department(raw, m["patient_id"], dept, inputs.clean_patients(spark, data_dir, inputs.FLAG))
 
 
 def lowest_engagement_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of characteristics with a lower rate than every broader group."""
-    return subgroups.lowest_subgroups(inputs.clean_patients(spark, data_dir))
+    return subgroups.lowest_subgroups(inputs.clean_patients(spark, data_dir, inputs.CHARACTERISTICS))
 
 
 def shrunken_department_rates(spark: SparkSession, data_dir: str) -> DataFrame:

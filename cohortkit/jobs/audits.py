@@ -86,7 +86,7 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoking_group_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoking groups present after cleaning and dedup, ascending."""
-    clean = plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
+    clean = plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT, columns=("smoking_group",))
     return distinct_values(clean, "smoking_group")
 
 
@@ -160,21 +160,21 @@ def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def _clean_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
+def _known_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT, columns=("activated_flag",))
 
 
 def orphan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounter patient ids that match no cleaned patient."""
     raw = read_extract(spark, data_dir, ENCOUNTER_EXTRACT)
-    return linkage.orphan_encounters(raw, _header(raw, ENCOUNTER_EXTRACT, "patient_id"), _clean_a(spark, data_dir))
+    return linkage.orphan_encounters(raw, _header(raw, ENCOUNTER_EXTRACT, "patient_id"), _known_patients(spark, data_dir))
 
 
 def patients_without_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned patients with no encounter row."""
     raw = read_extract(spark, data_dir, ENCOUNTER_EXTRACT)
     return linkage.patients_without_encounters(
-        _clean_a(spark, data_dir), raw, _header(raw, ENCOUNTER_EXTRACT, "patient_id")
+        _known_patients(spark, data_dir), raw, _header(raw, ENCOUNTER_EXTRACT, "patient_id")
     )
 
 
@@ -196,7 +196,7 @@ def encounter_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         raw,
         _header(raw, ENCOUNTER_EXTRACT, "patient_id"),
         _header(raw, ENCOUNTER_EXTRACT, "enc_date"),
-        _clean_a(spark, data_dir),
+        _known_patients(spark, data_dir),
     )
     out_dir = work_dir(spark, "encounter_quarantine")
     run_id = new_run_id()

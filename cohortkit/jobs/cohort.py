@@ -25,8 +25,8 @@ from cohortkit.sources.extracts import (
 log = logging.getLogger(__name__)
 
 
-def _clean(spark: SparkSession, data_dir: str, table: str = PATIENT_EXTRACT) -> DataFrame:
-    return plan.patients_clean(read_extract(spark, data_dir, table), table)
+def _clean(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = plan.CLEAN_COLUMNS) -> DataFrame:
+    return plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT, columns=columns)
 
 
 def _summary(spark: SparkSession, data_dir: str, table: str = ENCOUNTER_EXTRACT) -> DataFrame:
@@ -94,7 +94,7 @@ def _ranked(spark: SparkSession, data_dir: str, dim: str) -> DataFrame:
     # Summaries read only cleaned patient columns, and the master has exactly
     # the clean table's rows, so the encounter join is skipped: the result is
     # the same with encounters on or off.
-    return plan.summary_by(_clean(spark, data_dir), dim)
+    return plan.summary_by(_clean(spark, data_dir, (dim, "activated_flag")), dim)
 
 
 def _published_summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -154,7 +154,8 @@ def cohort_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shareable_patient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients without ids, dates and rare combinations of characteristics; published as its own table."""
-    shared = shareable_rows(plan.patient_master(_clean(spark, data_dir), _summary(spark, data_dir)))
+    patients = _clean(spark, data_dir, (*plan.DIMENSIONS, "activated_flag"))
+    shared = shareable_rows(plan.patient_master(patients, _summary(spark, data_dir)))
     return publish(spark, work_dir(spark, "shareable_patient_table"), {"shareable_patient_table": shared})["shareable_patient_table"]
 
 

@@ -16,15 +16,20 @@ from cohortkit.sources.extracts import (
 from cohortkit.sources.headers import match_fields, require_columns
 
 
-def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site A patients_clean."""
-    return plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
+# What most analyses need of a patient besides the id.
+FLAG = ("activated_flag",)
+CHARACTERISTICS = (*plan.DIMENSIONS, "activated_flag")
 
 
-def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site A patient_master with encounters on."""
+def clean_patients(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = plan.CLEAN_COLUMNS) -> DataFrame:
+    """Site A patients_clean: the id and ``columns``."""
+    return plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT, columns=columns)
+
+
+def master(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = plan.CLEAN_COLUMNS) -> DataFrame:
+    """Site A patient_master with encounters on: the id, ``columns`` of the patient, and the roll-up."""
     encs = read_extract(spark, data_dir, ENCOUNTER_EXTRACT)
-    return plan.patient_master(clean_patients(spark, data_dir), plan.encounter_summary(encs, ENCOUNTER_EXTRACT))
+    return plan.patient_master(clean_patients(spark, data_dir, columns), plan.encounter_summary(encs, ENCOUNTER_EXTRACT))
 
 
 def encounters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:

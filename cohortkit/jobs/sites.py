@@ -31,7 +31,7 @@ def rate_by_primary_language(spark: SparkSession, data_dir: str) -> DataFrame:
     header = match_fields(raw.columns, (LANGUAGE_FIELD,))["primary_language"]
     language = standardize_missing(field_column(raw, header))
     rows = plan.clean_patient_rows(raw, PATIENT_EXTRACT_ALT, extra={"primary_language": language})
-    first = keep_first(rows, ["patient_id"], list(EXTRACT_ORDER))
+    first = keep_first(rows, ["patient_id"], list(EXTRACT_ORDER), ("primary_language", "activated_flag"))
     return ranked_rate_summary(first, "primary_language")
 
 
@@ -41,22 +41,22 @@ def rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
         plan.clean_patient_rows(read_extract(spark, data_dir, t), t, extra={"site": F.lit(site)})
         for t, site in ((PATIENT_EXTRACT, "A"), (PATIENT_EXTRACT_ALT, "B"))
     ]
-    first = keep_first(parts[0].unionByName(parts[1]), ["patient_id"], list(EXTRACT_ORDER))
+    first = keep_first(parts[0].unionByName(parts[1]), ["patient_id"], list(EXTRACT_ORDER), ("site", "activated_flag"))
     return ranked_rate_summary(first, "site")
 
 
 def language_access_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation rate per primary language at both sites, against the site's overall rate."""
-    patients = plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
+    patients = plan.patients_clean(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT, columns=("activated_flag",))
     answers = read_extract(spark, data_dir, PATIENT_LANGUAGE_EXTRACT)
     answers = answers.select(*EXTRACT_ORDER, normalize_key("PatientDurableKey").alias("patient_id"), F.col("PrimaryLanguage").alias("language"))
-    asked = keep_first(answers, ["patient_id"], list(EXTRACT_ORDER)).select("patient_id", "language")
+    asked = keep_first(answers, ["patient_id"], list(EXTRACT_ORDER), ("language",))
     site_a = patients.join(asked, "patient_id", "left").select("patient_id", "activated_flag", "language")
 
     raw = read_extract(spark, data_dir, PATIENT_EXTRACT_ALT)
     language = field_column(raw, match_fields(raw.columns, (LANGUAGE_FIELD,))["primary_language"])
     rows = plan.clean_patient_rows(raw, PATIENT_EXTRACT_ALT, extra={"language": language})
-    site_b = keep_first(rows, ["patient_id"], list(EXTRACT_ORDER)).select("patient_id", "activated_flag", "language")
+    site_b = keep_first(rows, ["patient_id"], list(EXTRACT_ORDER), ("activated_flag", "language"))
     return language_gaps({"A": site_a, "B": site_b})
 
 

@@ -93,8 +93,8 @@ def clean_patient_rows(
     )
 
 
-def dedup_patients(rows: DataFrame) -> DataFrame:
-    """One row per patient_id (nulls form one), the first in extract order.
+def dedup_patients(rows: DataFrame, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
+    """One row per patient_id (nulls form one), the first in extract order, with ``columns``.
 
     Raises an error if the rows don't say where they stand in their file:
     without ``src_line`` no row is the first.
@@ -102,12 +102,14 @@ def dedup_patients(rows: DataFrame) -> DataFrame:
     order = [c for c in EXTRACT_ORDER if c in rows.columns]
     if "src_line" not in order:
         raise ValueError("patient rows need src_line, their place in the extract file, to keep the first of each patient")
-    return keep_first(rows, ["patient_id"], order).select(*CLEAN_COLUMNS)
+    return keep_first(rows, ["patient_id"], order, columns).select(*(c for c in CLEAN_COLUMNS if c == "patient_id" or c in columns))
 
 
-def patients_clean(raw: DataFrame, source: str = "patients", nan_compat_mode: bool = False) -> DataFrame:
-    """Clean patient extract rows into one row per patient."""
-    return dedup_patients(clean_patient_rows(raw, source, nan_compat_mode))
+def patients_clean(
+    raw: DataFrame, source: str = "patients", nan_compat_mode: bool = False, columns: tuple[str, ...] = CLEAN_COLUMNS
+) -> DataFrame:
+    """Clean patient extract rows into one row per patient: its id and ``columns``."""
+    return dedup_patients(clean_patient_rows(raw, source, nan_compat_mode), columns)
 
 
 def encounter_rows(raw: DataFrame, source: str = "encounters") -> DataFrame:
@@ -151,7 +153,7 @@ def patient_master(clean: DataFrame, summary: DataFrame | None = None) -> DataFr
         return clean
     joined = attach_rollup(clean, summary, "patient_id")
     count = fill_count(joined["encounter_count"])
-    cols = [joined[c] for c in CLEAN_COLUMNS] + [count.alias("encounter_count")]
+    cols = [joined[c] for c in clean.columns] + [count.alias("encounter_count")]
     if "last_encounter_date" in summary.columns:
         cols.append(joined["last_encounter_date"])
     cols.append(usage_band(count).alias("encounter_count_group"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import utc_micros
 from cohortkit.operators.ordered import PIECE, OrderedRows
+from cohortkit.session import checkpoint_dir
 from cohortkit.sources.extracts import ROW_IDENTITY
 
 # Extract order with the time as a number, which compares alike in every session time zone.
@@ -68,8 +69,10 @@ def with_state_at(visits: DataFrame, rows: DataFrame, state: Column, pieces: int
     Both tables are put in one order per patient, and the last state is carried
     on to the visits after it, so the work grows with the number of rows and not with
     visits times extract rows. Visits without an id or time match nothing and
-    take no part in it.
+    take no part in it. The visits are checkpointed, so that their dates are parsed once.
     """
+    checkpoint_dir(visits.sparkSession)
+    visits = visits.checkpoint()
     matchable = F.col("patient_id").isNotNull() & F.col("visit_time").isNotNull()
     states = rows.select("patient_id", *ORDER, F.lit(0).alias("is_visit"), state.alias("state"))
     known = visits.where(matchable).select(

@@ -60,7 +60,7 @@ def activation_by_extract_month(rows: DataFrame, partitions: int | None = None)
         F.lit(0).cast("bigint").alias("d_patients"),
         (F.col("to_value")["flag"] - F.col("from_value")["flag"]).cast("bigint").alias("d_activated"),
     )
-    first = keep_first(distinct_rows.select("patient_id", *EXTRACT_ORDER, "_state"), ["patient_id"], list(EXTRACT_ORDER))
+    first = keep_first(distinct_rows.select("patient_id", *EXTRACT_ORDER, "_state"), ["patient_id"], list(EXTRACT_ORDER), ("_state",))
     arrivals = first.select(
         F.col("_state")["month"].alias("month"),
         F.lit(1).cast("bigint").alias("d_patients"),

@@ -54,9 +54,17 @@ def test_no_python_in_hot_path(spark, job):
     assert "Python" not in _plan(job(spark, sf_dir("sf0.001")))
 
 
-def test_patient_scan_is_pruned(spark):
+def test_summaries_read_only_their_columns(spark):
     plan = _plan(cohort._ranked(spark, sf_dir("sf0.001"), "omb_race"))
-    assert "Notes" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    read = plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "struct<src_file:string,src_line:bigint,extracted_at:timestamp,DurableKey:string,PortalStatus:string,OmbRace:string>" in read
+
+
+def test_patients_cross_the_shuffle_with_one_order_key(spark):
+    plan = _plan(inputs.clean_patients(spark, sf_dir("sf0.001")))
+    assert _shuffles(plan) == 1
+    partial = next(part for part in plan.split("\n\n") if "partial_min_by" in part)
+    assert partial.count("partial_min_by") == 1
 
 
 def test_hot_key_join_splits_and_keeps_every_row(spark, no_broadcast):
