@@ -29,8 +29,8 @@ _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 class Vocabulary:
     """Token bytes by id, and the id that each mergeable pair of ids joins to."""
 
-    def __init__(self, lines: list[str]):
-        """``lines`` hold a base64 token and its rank each."""
+    def __init__(self, lines: list[str], merges: bool = True):
+        """``lines`` hold a base64 token and its rank each. Decoding needs no ``merges``."""
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in lines if line.strip())}
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -39,6 +39,8 @@ class Vocabulary:
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.starts = np.concatenate(([0], np.cumsum(self.lengths)))[:-1]
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        if not merges:
+            return
         pairs = {
             (left << 32) | right: rank
             for token, rank in ranks.items()
@@ -49,25 +51,26 @@ class Vocabulary:
 
     def _index(self, keys: np.ndarray, ranks: np.ndarray) -> None:
         """A hash table: entries that share a slot move on to the next layer."""
-        self.bits, self.layers = np.uint64(64 - 20), []
+        self.layers = []
         while len(keys):
-            slot, first = np.unique(self._slot(keys), return_index=True)
-            layer = np.full(1 << 20, 2**64 - 1, np.uint64), np.full(1 << 20, _NONE, np.int32)
+            bits = max(len(keys) * 2, 2).bit_length()
+            slot, first = np.unique(self._place(keys) >> np.uint64(64 - bits), return_index=True)
+            layer = np.full(1 << bits, 2**64 - 1, np.uint64), np.full(1 << bits, _NONE, np.int32)
             layer[0][slot], layer[1][slot] = keys[first], ranks[first]
-            self.layers.append(layer)
+            self.layers.append((np.uint64(64 - bits), *layer))
             keys, ranks = np.delete(keys, first), np.delete(ranks, first)
 
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)) >> self.bits
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id of each joined pair, or a number above all ids."""
         keys = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
-        slot = self._slot(keys)
-        out = np.where(self.layers[0][0][slot] == keys, self.layers[0][1][slot], _NONE)
-        for known, ranks in self.layers[1:]:
+        place = self._place(keys)
+        out = np.full(len(keys), _NONE, np.int32)
+        for shift, known, ranks in self.layers:
             open_ = np.flatnonzero(out == _NONE)
-            at = slot[open_]
+            at = place[open_] >> shift
             out[open_] = np.where(known[at] == keys[open_], ranks[at], _NONE)
         return out
 
@@ -201,7 +204,7 @@ def decode(docs: DataFrame, rank_file: str, checksums: bool = False) -> DataFram
     ``ids_sha256`` (of the ids as little-endian 32-bit integers) and
     ``decoded_sha256``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(read_vocabulary(docs, rank_file)))
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(read_vocabulary(docs, rank_file), merges=False))
     sums = [("n_tokens", T.LongType()), ("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())]
     fields = [T.StructField(*f) for f in (sums if checksums else [("decoded", T.BinaryType())])]
     kept = [f for f in docs.schema.fields if f.name not in {"tokens", *(f.name for f in fields)}]

@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions import strip
+from cohortkit.llm.worktables import WorkTables
+
 WINDOW = 3
 
 
@@ -13,18 +16,19 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Replaces ``text`` by what is left of it, and adds ``n_lines`` and ``n_removed``.
 
     Every run of three lines is hashed (blank lines between them don't count,
-    nor does white space at a line's ends). Of each run that occurs more than
-    once in the table, the first occurrence stays, in order of ``doc_id``
-    (null last) and position; all lines that later occurrences cover are
-    removed. Texts of fewer than three lines stay whole. Repeated rows of one
+    nor does white space at a line's ends, such as a carriage return). Documents
+    come in order of ``doc_id`` (null last). Lines go if they lie in a run that an
+    earlier document holds. Lines in a run that stands earlier in the same
+    document go too, but not where the first occurrence of a repeated run
+    covers them as well, as with overlapping repeats. Texts of fewer than three lines stay whole. Repeated rows of one
     document stand at the same place, so they all keep the same lines. A null
     text stays null.
     """
     docs = docs.drop("n_lines", "n_removed")
-    lines = F.split("text", "\n")
-    id_, copy = F.col("doc_id").cast("long"), F.xxhash64("text")
+    lines = F.split(docs["text"], "\n")
+    id_, copy = docs["doc_id"].cast("long"), F.xxhash64(docs["text"])
     filled = F.filter(
-        F.transform(lines, lambda line, at: F.struct(F.trim(line).alias("line"), at.alias("at"))), lambda x: F.length(x["line"]) > 0
+        F.transform(lines, lambda line, at: F.struct(strip(line).alias("line"), at.alias("at"))), lambda x: F.length(x["line"]) > 0
     )
     source = docs.select(id_.alias("id"), copy.alias("copy"), filled.alias("filled")).where(F.size("filled") >= WINDOW)
 
@@ -36,17 +40,25 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     runs = source.select("id", "copy", F.explode(F.transform(F.sequence(F.lit(0), F.size("filled") - WINDOW), window)).alias("w"))
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "copy", F.col("w.start").alias("start"))
     runs = runs.select("w.h1", "w.h2", place.alias("place"), F.col("w.end").alias("end"))
-    repeated = runs.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = runs.join(repeated, ["h1", "h2"]).where(F.col("place") > F.col("first"))
-    covered = later.groupBy(F.col("place.id").alias("_id"), F.col("place.copy").alias("_copy")).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("place.start", "end")))).alias("_covered")
-    )
-    joined = docs.join(covered, id_.eqNullSafe(F.col("_id")) & (copy == F.col("_copy")), "left")
+    repeated = runs.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # As a stored table, it is shuffled like the runs, and Spark can split the join where many documents share a run.
+    repeated = WorkTables(docs.sparkSession, "repeated-lines").keep(repeated)
+
+    def lines_where(condition):
+        return F.array_distinct(F.flatten(F.collect_list(F.when(condition, F.sequence("place.start", "end")))))
+
+    own = (F.col("place.id").eqNullSafe(F.col("first.id"))) & (F.col("place.copy") == F.col("first.copy"))
+    is_first = F.col("place") == F.col("first")
+    found = runs.join(repeated, ["h1", "h2"]).groupBy(F.col("place.id").alias("id"), F.col("place.copy").alias("copy"))
+    found = found.agg(lines_where(~own).alias("elsewhere"), lines_where(own & ~is_first).alias("again"), lines_where(is_first).alias("first"))
+    covered = found.select("id", "copy", F.array_union("elsewhere", F.array_except("again", "first")).alias("covered")).where(F.size("covered") > 0)
+    joined = docs.join(covered, id_.eqNullSafe(covered["id"]) & (copy == covered["copy"]), "left")
+    gone = covered["covered"]
     every = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.array_join(F.transform(F.array_except(every, "_covered"), lambda i: F.get(lines, i)), "\n")
-    n_removed = F.when(F.col("_covered").isNull(), 0).otherwise(F.size("_covered")).cast("long")
+    kept = F.array_join(F.transform(F.array_except(every, gone), lambda i: F.get(lines, i)), "\n")
+    n_removed = F.when(gone.isNull(), 0).otherwise(F.size(gone)).cast("long")
     return joined.select(
-        *(F.when(F.col("_covered").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        *(F.when(gone.isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns),
+        F.when(docs["text"].isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         n_removed.alias("n_removed"),
     )

@@ -207,8 +207,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = tables.keep(pairs.where("a != b").distinct())
 
     wanted = meets.select("text_id").distinct()
-    full = docs.select(text_id, "text").join(wanted, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
-    full = tables.keep(full)
+    # copies go before the shuffle, so that no task gets all of them
+    full = docs.select(text_id, "text").groupBy("text_id").agg(F.first("text").alias("text"))
+    full = tables.keep(full.join(wanted, "text_id", "left_semi"))
     side = {s: full.select(F.col("text_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
     links = pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_similar_pairs, "a binary, b binary")
     first = connected_components(links, tables)

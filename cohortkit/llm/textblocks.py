@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C17)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C17, -1, 1 << 64))
-_SYMBOLS = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PIECE = 64  # bytes that are hashed one after the other; longer spans hash the hashes of their pieces
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -50,21 +49,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-class _Powers:
-    """Powers of the multiplier and of its inverse, grown on demand."""
-
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
-
-    @classmethod
-    def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, BLOCK_BYTES + 1)
-            for name, base in (("up", _MULTIPLIER), ("down", _INVERSE)):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(cls, name, np.cumprod(steps, dtype=np.uint64))
-        return cls.up, cls.down
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes from each start to its end."""
+    size = ends - starts
+    out = mix(size.astype(np.uint64) + _MULTIPLIER)
+    long = np.flatnonzero(size > _PIECE)
+    if len(long):
+        pieces = -(-size[long] // _PIECE)
+        last = np.cumsum(pieces)
+        within = np.arange(last[-1]) - np.repeat(last - pieces, pieces)
+        begin = np.repeat(starts[long], pieces) + within * _PIECE
+        hashes = span_hashes(data, begin, np.minimum(begin + _PIECE, np.repeat(ends[long], pieces)))
+        out[long] ^= span_hashes(hashes.view(np.uint8), 8 * (last - pieces), 8 * last)
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    due = np.flatnonzero((size > 0) & (size <= _PIECE))
+    for done in range(0, _PIECE, 8):
+        due = due[size[due] > done]
+        if not len(due):
+            break
+        left = np.minimum(size[due] - done, 8)
+        out[due] = mix((out[due] ^ (eight[starts[due] + done] & _FIRST_BYTES[left])) * _MULTIPLIER)
+    return out
 
 
 @dataclass
@@ -108,23 +114,9 @@ class Block:
         offsets = np.cumsum([0, *map(len, encoded)])
         return cls(np.frombuffer(b"".join(encoded), np.uint8), offsets)
 
-    def _prefix(self, symbols: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(symbols[self.data] * _Powers.of(len(self.data) + 1)[0][: len(self.data)], out=out[1:])
-        return out
-
-    @cached_property
-    def exact_prefix(self) -> np.ndarray:
-        return self._prefix(_SYMBOLS)
-
-    @cached_property
-    def lower_prefix(self) -> np.ndarray:
-        return self._prefix(_SYMBOLS[_LOWER])
-
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """Hash of each byte span; with ``lower``, A-Z count as a-z."""
-        prefix = self.lower_prefix if lower else self.exact_prefix
-        return mix((prefix[ends] - prefix[starts]) * _Powers.of(len(self.data) + 1)[1][starts])
+        return span_hashes(_LOWER[self.data] if lower else self.data, starts, ends)
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """Marked bytes in each text."""

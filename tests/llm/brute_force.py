@@ -191,3 +191,24 @@ def vector_codes(rows, parts=4, entries=256, rounds=4, size=64, scale=1024):
         by_label[label] += e
     for n, (i, label, _) in enumerate(vectors):
         yield i, "".join(f"{places[p][n][1]:02x}" for p in range(parts)), lost[n], by_label[label], digest
+
+
+def without_repeated_lines(docs, size=3):
+    """Texts by unique id without the runs of lines that stand earlier."""
+    seen, where, out = {}, {}, {}
+    for doc, text in sorted(docs):
+        lines = [(n, line.strip()) for n, line in enumerate((text or "").split("\n")) if line.strip()]
+        for i in range(len(lines) - size + 1):
+            run = lines[i : i + size]
+            where.setdefault(doc, []).append((tuple(line for _, line in run), run[0][0], run[-1][0]))
+            seen.setdefault(where[doc][-1][0], []).append((doc, run[0][0]))
+    for doc, text in docs:
+        elsewhere, again, first = set(), set(), set()
+        for run, start, end in where.get(doc, []):
+            places = seen[run]
+            if len(places) > 1:
+                kind = first if places[0] == (doc, start) else again if places[0][0] == doc else elsewhere
+                kind.update(range(start, end + 1))
+        gone = elsewhere | (again - first)
+        out[doc] = text if not gone else "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone)
+    return out

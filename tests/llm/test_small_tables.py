@@ -14,6 +14,7 @@ from cohortkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cohortkit.llm.privacy import sanitise
 from cohortkit.llm.quality import fit_quality_model, quality_rules
 from cohortkit.llm.toxicity import fit_toxicity_chain, score_toxicity
+from tests.conftest import sf_dir
 from tests.llm import brute_force as plain
 
 SCHEMA = "doc_id long, text string, n_words string, score string, tokens string, kept string"
@@ -61,6 +62,19 @@ def test_later_copies_of_three_lines_go(spark):
     assert left == {1: ("start\n" + text, 0), 2: ("end", 4), 3: ("second line\nthird line", 0), 4: ("more", 8)}
 
 
+def test_overlapping_repeats_keep_the_first_occurrence(spark):
+    rows = [(1, "a\na\na\na"), (2, "x\ny\nx\ny\nx\ny"), (3, "one\r\ntwo\r\nthree\r\nfour"), (4, "one\ntwo \n\tthree"), (5, "two\nthree\nfour\nfive")]
+    docs = table(spark, *rows).withColumns({"_id": F.lit(1), "id": F.lit(2), "covered": F.lit("c"), "first": F.lit(None)})
+    left = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert left == {1: "a\na\na", 2: "x\ny\nx\ny", 3: rows[2][1], 4: "", 5: "five"}
+
+
+def test_lines_of_a_whole_table(spark):
+    docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    expected = plain.without_repeated_lines([tuple(r) for r in docs.collect()])
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == expected
+
+
 def test_one_document_of_each_class_stays(spark):
     changed = PROSE.replace("word40", "other")
     docs = table(spark, (7, PROSE), (8, changed), (8, changed), (9, "quite another text about nothing"), (10, PROSE))
