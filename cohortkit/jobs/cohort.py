@@ -175,14 +175,8 @@ def patient_master_multi_site(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = plan.clean_patient_rows(read_extract(spark, data_dir, PATIENT_EXTRACT), PATIENT_EXTRACT)
     rows_b = plan.clean_patient_rows(read_extract(spark, data_dir, PATIENT_EXTRACT_ALT), PATIENT_EXTRACT_ALT)
     clean = plan.dedup_patients(rows.unionByName(rows_b))
-    enc_a = plan.encounter_rows(read_extract(spark, data_dir, ENCOUNTER_EXTRACT), ENCOUNTER_EXTRACT)
-    enc_b = plan.encounter_rows(read_extract(spark, data_dir, ENCOUNTER_EXTRACT_ALT), ENCOUNTER_EXTRACT_ALT)
-    if "key_counted" not in enc_b.columns:
-        enc_b = enc_b.withColumn("key_counted", F.lit(1))
-    if "key_counted" not in enc_a.columns:
-        enc_a = enc_a.withColumn("key_counted", F.lit(1))
-    summary = plan.summarize_encounter_rows(enc_a.unionByName(enc_b))
-    return plan.patient_master(clean, summary)
+    encounters = (read_extract(spark, data_dir, t) for t in (ENCOUNTER_EXTRACT, ENCOUNTER_EXTRACT_ALT))
+    return plan.patient_master(clean, plan.summarize_encounter_rows(plan.encounter_rows_of_sites(*encounters)))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

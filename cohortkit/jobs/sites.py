@@ -17,8 +17,16 @@ from cohortkit.jobs import sql_common as _q
 from cohortkit.operators.dedup import keep_first
 from cohortkit.operators.rates import ranked_rate_summary
 from cohortkit.plans import cohort as plan
+from cohortkit.plans.changes import RECORD_FIELDS, complete_records
 from cohortkit.plans.linkage import language_gaps
-from cohortkit.sources.extracts import EXTRACT_ORDER, PATIENT_EXTRACT, PATIENT_EXTRACT_ALT, PATIENT_LANGUAGE_EXTRACT, read_extract
+from cohortkit.sources.extracts import (
+    EXTRACT_ORDER,
+    PATIENT_EXTRACT,
+    PATIENT_EXTRACT_ALT,
+    PATIENT_FIELDS,
+    PATIENT_LANGUAGE_EXTRACT,
+    read_extract,
+)
 from cohortkit.sources.headers import Field, field_column, match_fields
 
 LANGUAGE_FIELD = Field("primary_language", ("PrimaryLanguage",))
@@ -60,6 +68,16 @@ def language_access_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_gaps({"A": site_a, "B": site_b})
 
 
+def patient_complete_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's first known answer to every question, from all extracts of both sites."""
+    parts = []
+    for site, table in (("A", PATIENT_EXTRACT), ("B", PATIENT_EXTRACT_ALT)):
+        raw = read_extract(spark, data_dir, table)
+        smoking = standardize_missing(field_column(raw, match_fields(raw.columns, PATIENT_FIELDS)["smoking_status"]))
+        parts.append(plan.clean_patient_rows(raw, table, extra={"smoking_text": smoking, "site": F.lit(site)}))
+    return complete_records(parts[0].unionByName(parts[1]))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 RATE_BY_PRIMARY_LANGUAGE_SQL = _q.ranked_summary_sql(
@@ -94,3 +112,31 @@ LANGUAGE_ACCESS_GAP_SQL = (
     "SELECT site, language, n, k::DOUBLE / n::DOUBLE AS activation_rate, k::DOUBLE / n::DOUBLE - "
     "(sum(k) OVER (PARTITION BY site))::DOUBLE / (sum(n) OVER (PARTITION BY site))::DOUBLE AS gap FROM g"
 )
+
+
+def _answers(table: str, headers: dict, site: str) -> str:
+    return _q.clean_rows(table, headers).replace(
+        f" FROM {table}", f", {_q.clean(headers['smoking_status'])} AS smoking_text, '{site}' AS site FROM {table}"
+    )
+
+
+def _text_of(field: str) -> str:
+    return "smoking_text" if field == "smoking_group" else field
+
+
+_FIRST = "ORDER BY extracted_at, src_file, src_line, site"
+
+PATIENT_COMPLETE_RECORD_SQL = (
+    f"WITH r AS ({_answers('patient_extract', _q.PATIENT_HEADERS_A, 'A')} UNION ALL "
+    f"{_answers('patient_extract_alt', _q.PATIENT_HEADERS_B, 'B')}), g AS (SELECT patient_id, "
+    + ", ".join(
+        f"first({_text_of(f)} {_FIRST}) AS first_{f}, first({_text_of(f)} {_FIRST}) FILTER ({_text_of(f)} <> 'Missing') AS known_{f}"
+        for f in RECORD_FIELDS
+    )
+    + f", first(activated_flag {_FIRST}) FILTER (portal_status <> 'Missing') AS flag FROM r WHERE patient_id IS NOT NULL GROUP BY patient_id) "
+    "SELECT patient_id, "
+    + ", ".join(_q.smoking("known_smoking_group") + " AS smoking_group" if f == "smoking_group" else f"coalesce(known_{f}, 'Missing') AS {f}" for f in RECORD_FIELDS)
+    + ", coalesce(flag, 0)::BIGINT AS activated_flag, list_filter(["
+    + ", ".join(f"CASE WHEN first_{f} = 'Missing' AND known_{f} IS NOT NULL THEN '{f}' END" for f in sorted(RECORD_FIELDS))
+    + "], lambda x: x IS NOT NULL) AS filled_fields FROM g"
+)

@@ -11,6 +11,8 @@ Data flow::
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,10 +114,10 @@ def patients_clean(
     return dedup_patients(clean_patient_rows(raw, source, nan_compat_mode), columns)
 
 
-def encounter_rows(raw: DataFrame, source: str = "encounters") -> DataFrame:
+def encounter_rows(raw: DataFrame, source: str = "encounters", keep: tuple[str, ...] = ()) -> DataFrame:
     """Encounter rows conformed: trimmed patient id, a 0/1 flag for a usable
-    encounter key (absent when the extract has no key header) and the parsed
-    visit time (absent when there is no date header)."""
+    encounter key (absent when the extract has no key header), the parsed
+    visit time (absent when there is no date header), and landing fields to ``keep``."""
     raw = with_addressable_headers(require_columns(raw, ENCOUNTER_FIELDS, source))
     m = match_fields(raw.columns, ENCOUNTER_FIELDS)
     cols = [normalize_key(raw[m["patient_id"]]).alias("patient_id")]
@@ -123,7 +125,13 @@ def encounter_rows(raw: DataFrame, source: str = "encounters") -> DataFrame:
         cols.append(counted_key(raw[m["encounter_key"]]).alias("key_counted"))
     if m["enc_date"] is not None:
         cols.append(parse_timestamp(raw[m["enc_date"]]).alias("visit_time"))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
+
+
+def encounter_rows_of_sites(*extracts: DataFrame) -> DataFrame:
+    """Conformed encounter rows of several sites; at a site without encounter keys, every row counts."""
+    parts = [encounter_rows(raw) for raw in extracts]
+    return reduce(DataFrame.unionByName, (p if "key_counted" in p.columns else p.withColumn("key_counted", F.lit(1)) for p in parts))
 
 
 def summarize_encounter_rows(rows: DataFrame) -> DataFrame:

@@ -57,15 +57,20 @@ def _keyed_sink(log: BatchLog, name: str, schema: str, keys: list[str], compact_
 SUMMARY_SCHEMA = "patient_id string, encounter_count bigint, last_encounter_date timestamp_ntz"
 
 
-def encounter_summary_stream(spark: SparkSession, encounters: DataFrame, root: str, trigger: dict | None = None) -> DataFrame:
+def encounter_summary_stream(
+    spark: SparkSession, encounters: DataFrame | list[DataFrame], root: str, trigger: dict | None = None
+) -> DataFrame:
     """Keep the per-patient encounter roll-up current; returns the table.
 
+    With a list of extract streams, one for each site, all feed one roll-up. A
+    single checkpoint holds how far each of them has been read.
+
     The roll-up is a streaming aggregation: Spark's state store holds the
     running count and latest date per patient, and each micro-batch emits
     the patients it changed, which are upserted into the table.
     """
     log = BatchLog(spark, root)
-    rows = plan.encounter_rows(encounters, "encounters")
+    rows = plan.encounter_rows_of_sites(*encounters) if isinstance(encounters, list) else plan.encounter_rows(encounters, "encounters")
     rollup = plan.summarize_encounter_rows(rows)
     _start(rollup, log, _keyed_sink(log, "encounter_summary", SUMMARY_SCHEMA, ["patient_id"]), "update", trigger)
     return log.read_keyed("encounter_summary", SUMMARY_SCHEMA, ["patient_id"])

@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from cohortkit.jobs import history as J
 from cohortkit.operators.ordered import PIECE, OrderedRows
+from cohortkit.plans import cohort as plan
 from cohortkit.plans import history as H
+from cohortkit.plans.changes import latest_month
 from tests.conftest import assert_matches_sql, sf_dir
 
-JOBS = ["patient_history", "encounter_status_at_visit", "time_to_activation", "activation_after_visit"]
+JOBS = [
+    "patient_history",
+    "encounter_status_at_visit",
+    "time_to_activation",
+    "activation_after_visit",
+    "patient_month_panel",
+    "patient_master_changes",
+]
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 TEXT = ["portal_status", "birth_year_bin", "smoking_group", "omb_race", "omb_ethnicity", "first_race", "sex_assigned_at_birth"]
 
@@ -103,3 +112,19 @@ def test_survival_by_hand(spark):
     got = [tuple(r) for r in H.time_to_activation(cleaned(spark, rows)).orderBy("days").collect()]
     assert [r[:4] for r in got] == [("x", 2, 5, 2), ("x", 5, 2, 1)]
     assert [r[4] for r in got] == pytest.approx([0.6, 0.3])
+
+
+def test_changes_turn_the_former_master_into_the_current_one(spark):
+    d = sf_dir("odd")
+    patients, encounters = (spark.read.parquet(f"{d}/{t}_extract.parquet") for t in ("patient", "encounter"))
+    month = latest_month(patients, encounters)
+    past = F.col("extracted_at") < F.lit(dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc))
+
+    def master(*tables):
+        rows = plan.patient_master(plan.patients_clean(tables[0]), plan.encounter_summary(tables[1])).collect()
+        return {r.patient_id: tuple(r) for r in rows}
+
+    former, current = master(patients.where(past), encounters.where(past)), master(patients, encounters)
+    changes = J.patient_master_changes(spark, d).drop("change").collect()
+    assert changes and all(former.get(r.patient_id) != tuple(r) for r in changes)
+    assert former | {r.patient_id: tuple(r) for r in changes} == current

@@ -29,6 +29,7 @@ JOBS = [
     (analysis, "shrunken_department_rates"),
     (analysis, "care_episodes"),
     (sites, "language_access_gap"),
+    (sites, "patient_complete_record"),
 ]
 
 
