@@ -31,7 +31,7 @@ from cohortkit.operators.joins import attach_rollup
 from cohortkit.operators.rates import ranked_rate_summary
 from cohortkit.operators.rollup import counted_key, rollup_by_key
 from cohortkit.sources.extracts import ENCOUNTER_FIELDS, EXTRACT_ORDER, PATIENT_FIELDS
-from cohortkit.sources.headers import field_column, match_fields, require_columns, with_addressable_headers
+from cohortkit.sources.headers import field_column, fill_absent_columns, match_fields, require_columns, with_addressable_headers
 
 CATEGORY_FIELDS = ("birth_year_bin", "omb_race", "omb_ethnicity", "first_race", "sex_assigned_at_birth")
 
@@ -130,8 +130,7 @@ def encounter_rows(raw: DataFrame, source: str = "encounters", keep: tuple[str,
 
 def encounter_rows_of_sites(*extracts: DataFrame) -> DataFrame:
     """Conformed encounter rows of several sites; at a site without encounter keys, every row counts."""
-    parts = [encounter_rows(raw) for raw in extracts]
-    return reduce(DataFrame.unionByName, (p if "key_counted" in p.columns else p.withColumn("key_counted", F.lit(1)) for p in parts))
+    return reduce(DataFrame.unionByName, (fill_absent_columns(encounter_rows(raw), {"key_counted": 1}) for raw in extracts))
 
 
 def summarize_encounter_rows(rows: DataFrame) -> DataFrame:

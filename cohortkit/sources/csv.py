@@ -2,8 +2,8 @@
 
 Spark's CSV reader takes the header of one file and reads every other file by
 position, which silently swaps columns when files order their headers
-differently. This reader first collects each file's own header (one short
-line per file), then reads each group of files that share a header with that
+differently. This reader first collects each file's own header (only the start
+of a file is read for it), then reads each group of files that share a header with that
 header, and unions the groups by name. Every value stays a string; the
 pandas-style NA tokens become null.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,22 +36,23 @@ CSV_READ_OPTIONS = {
 }
 
 
+HEADERS_AT_ONCE = 32
+
+
 def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header fields of every CSV file under ``path``, by file path.
+    """Header fields of every CSV file under ``path``, by file path; files without a line are left out.
 
-    Only the first split of each file is kept, and within it the line read
-    first, so one line per file reaches the driver.
+    The files are listed without being read. Then each gives its first line: a
+    task that stops there, several of which run at a time.
     """
-    lines = (
-        spark.read.text(path)
-        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-        .where(F.col("start") == 0)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("value", "_id").alias("header"))
-        .collect()
-    )
-    return {r["file"]: next(csv.reader(io.StringIO(r["header"].lstrip("\ufeff")))) for r in lines}
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+
+    def first_line(file: str) -> str | None:
+        line = spark.read.text(file).first()
+        return line and line["value"].lstrip("\ufeff")
+
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        return {file: next(csv.reader(io.StringIO(line))) for file, line in zip(files, pool.map(first_line, files)) if line}
 
 
 def _null_tokens(c, tokens):
