@@ -49,6 +49,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(privacy.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in privacy.KINDS),
         F.sha2(privacy.span_list(base), 256).alias("base_sha256"),
         privacy.span_list(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

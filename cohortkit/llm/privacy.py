@@ -1,9 +1,10 @@
 """Finds personal data, and terms that give it away, and takes both out of texts.
 
-Addresses and numbers are found by their form. A term that keeps standing next
-to the same address or number, and is rare elsewhere, still reveals whose text
-it is. How strongly it does is measured over the whole corpus: the mutual
-information of term and entity, as a share of the entity's own information.
+Addresses, numbers and secrets such as access keys are found by their form. A
+term that stands next to one of them wherever it occurs gives it away: a name
+beside an address reveals whose text it is, also where the address is missing, and
+a word that only ever announces keys shows where to look for one. How strongly
+a term does so is estimated from the whole corpus.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.worktables import WorkTables
+
 # Form of each kind of personal data. The look-behinds only keep the search
 # from starting again inside a run that has already failed.
 KINDS = {
@@ -21,14 +24,17 @@ KINDS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Keys and passwords: long unbroken strings with several digits.
+SECRET = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{20,}+"
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 CONTEXT_WORDS, CONTEXT_CHARS = 8, 200
-MIN_CONTEXTS = 3
-GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
+GENERALISE_FROM, REMOVE_FROM = 0.7, 0.95
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
-_TERM = len(KINDS)
-_NAMES = [*KINDS, "term"]
+_PATTERNS = {**KINDS, "secret": SECRET}
+_TERM = len(_PATTERNS)
+_NAMES = [*_PATTERNS, "term"]
+_WORD = r"\p{L}{3,}"
 
 
 def matches(text: Column, pattern: Column, kind: int) -> Column:
@@ -58,6 +64,7 @@ CHECKS: dict[str, Callable[[Column], Column]] = {
     "ip": lambda value: value.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)(?:\.|$)){4}$"),
     "card": lambda value: _passes_luhn(F.regexp_replace(value, "[ -]", "")),
     "phone": lambda value: F.length(F.regexp_replace(value, "[^0-9]", "")).between(10, 15),
+    "secret": lambda value: value.rlike("[A-Za-z]") & value.rlike("(?:[^0-9]*[0-9]){4}") & (F.size(F.array_distinct(F.split(value, ""))) >= 10),
 }
 
 
@@ -66,10 +73,10 @@ def _checked(name: str) -> Callable[[Column], Column]:
 
 
 def personal_data(text: Column) -> Column:
-    """Spans of e-mail addresses, IP addresses, card and phone numbers, by start and kind."""
+    """Spans of e-mail addresses, IP addresses, card and phone numbers and secrets, by start and kind."""
     none = F.array().cast(f"array<{_SPAN}>")
     found = []
-    for kind, (name, pattern) in enumerate(KINDS.items()):
+    for kind, (name, pattern) in enumerate(_PATTERNS.items()):
         may = text.contains(NEEDS[name]) if name in NEEDS else F.lit(True)
         may = may & text.rlike(pattern)
         found.append(F.when(may, F.filter(matches(text, F.lit(pattern), kind), _checked(name))).otherwise(none))
@@ -77,60 +84,63 @@ def personal_data(text: Column) -> Column:
 
 
 def _contexts(entities: DataFrame) -> DataFrame:
-    """The words around each entity, with one row per word."""
+    """The words around each entity, with one row per word, for the entity itself and for its kind."""
     start, end = F.col("entity.start"), F.col("entity.end")
     cut = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    before = F.regexp_extract_all(F.lower(F.substring("text", cut + 1, start - cut)), F.lit(r"\p{L}{3,}"), F.lit(0))
-    after = F.regexp_extract_all(F.lower(F.substring("text", end + 1, F.lit(CONTEXT_CHARS))), F.lit(r"\p{L}{3,}"), F.lit(0))
+    before = F.regexp_extract_all(F.lower(F.substring("text", cut + 1, start - cut)), F.lit(_WORD), F.lit(0))
+    after = F.regexp_extract_all(F.lower(F.substring("text", end + 1, F.lit(CONTEXT_CHARS))), F.lit(_WORD), F.lit(0))
     around = F.concat(F.slice(before, -F.least(F.size(before), F.lit(CONTEXT_WORDS)), CONTEXT_WORDS), F.slice(after, 1, CONTEXT_WORDS))
     around = F.when(F.size(before) == 0, F.slice(after, 1, CONTEXT_WORDS)).otherwise(around)
-    entity = F.concat_ws(":", F.col("entity.kind"), F.lower("entity.value"))
-    rows = entities.select("doc_id", "copy", entity.alias("entity"), around.alias("around"))
-    return rows.select("doc_id", "copy", "entity", F.xxhash64("around").alias("context"), F.explode(F.array_distinct("around")).alias("term"))
+    kind = F.col("entity.kind").cast("string")
+    names = F.array(F.concat_ws(":", kind, F.lower("entity.value")), kind)
+    rows = entities.select("doc_id", "copy", names.alias("names"), around.alias("around"))
+    rows = rows.select("doc_id", "copy", F.xxhash64("around").alias("context"), F.explode("names").alias("entity"), "around")
+    return rows.select("doc_id", "copy", "context", "entity", F.explode(F.array_distinct("around")).alias("term"))
+
 
+def _terms(docs: DataFrame) -> DataFrame:
+    """Each document's different words."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
+    return docs.select("doc_id", "copy", F.explode(F.array_distinct(words)).alias("term"))
 
-def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure``: log(n_te N / (n_t n_e)) / log(N / n_e),
-    with the documents that hold the term, the entity, and the term next to
-    the entity. 1 means that the term occurs nowhere else.
 
-    Only terms seen next to the entity in three different surroundings count;
-    copies of one passage are one surrounding.
+def revealing_terms(docs: DataFrame) -> DataFrame:
+    """``term`` and ``disclosure``, how surely the term gives away an entity or a kind of entity.
+
+    That is the share of the documents with the term in which it stands next to the
+    entity, times c / (c + 1) for c different surroundings: a term seen once
+    or twice may stand there by chance, and copies of a passage are one
+    surrounding. Terms below ``GENERALISE_FROM`` are left out.
     """
-    contexts = _contexts(entities)
-    document = F.struct("doc_id", "copy")
-    joint = contexts.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct(document).alias("n_te"))
-    joint = joint.where(F.col("contexts") >= MIN_CONTEXTS)
-    with_entity = contexts.groupBy("entity").agg(F.count_distinct(document).alias("n_e"))
-    terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-    with_term = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
-    total = docs.agg(F.count(F.lit(1)).alias("n"))
-    rows = joint.join(with_entity, "entity").join(with_term, "term").join(F.broadcast(total))  # one row
-    share = F.log(F.col("n_te") * F.col("n") / F.col("n_t") / F.col("n_e")) / F.log(F.col("n") / F.col("n_e"))
-    return rows.where("n > n_e").select("entity", "term", share.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+    entities = docs.where(F.size("spans") > 0).select("doc_id", "copy", "text", F.explode("spans").alias("entity"))
+    joint = _contexts(entities).groupBy("entity", "term")
+    joint = joint.agg(F.count_distinct("context").alias("c"), F.count_distinct(F.struct("doc_id", "copy")).alias("near"))
+    surely = F.col("c") / (F.col("c") + 1)
+    joint = joint.where(surely >= GENERALISE_FROM)
+    holders = _terms(docs).groupBy("term").agg(F.count(F.lit(1)).alias("holders"))
+    share = F.least(F.col("near") / F.col("holders"), F.lit(1.0)) * surely
+    return joint.join(holders, "term").groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``spans`` (start, kind, end and value of what was found, in
     code points, end exclusive) and ``clean_text``.
 
-    Personal data and revealing terms are replaced by the name of their kind;
-    terms that reveal an entity almost surely are removed. Where spans overlap,
+    Personal data, secrets and revealing terms are replaced by the name of their
+    kind; terms that reveal an entity almost surely are removed. Terms go from
+    all documents, also from those without the entity. Where spans overlap,
     the first one's replacement covers them. A null text counts as empty.
     """
+    tables = WorkTables(docs.sparkSession, "privacy")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.withColumn("spans", personal_data(F.col("text"))).withColumn("copy", F.xxhash64("text"))
-    holders = found.where(F.size("spans") > 0)
-    entities = holders.select("doc_id", "copy", "text", F.explode("spans").alias("entity"))
-    terms = revealing_terms(docs, entities)
-    entity = F.concat_ws(":", F.col("entity.kind"), F.lower("entity.value")).alias("entity")
-    listed = entities.select("doc_id", "copy", entity).distinct().join(terms, "entity").groupBy("doc_id", "copy")
-    listed = listed.agg(
-        F.sort_array(F.collect_set("term")).alias("terms"), F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term"))).alias("removed")
-    )
-    listed = listed.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "terms", "removed")
+    # stored, so that the patterns run over every text only once
+    found = tables.keep(docs.withColumn("spans", personal_data(F.col("text"))).withColumn("copy", F.xxhash64("text")))
+    terms = tables.keep(revealing_terms(found))
+    removed = F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term"))).alias("removed")
+    listed = _terms(found).join(terms, "term").groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
+    listed = tables.keep(listed.agg(F.sort_array(F.collect_set("term")).alias("terms"), removed))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy"))
-    holders = holders.join(listed, same, "left")
+    joined = found.join(listed, same, "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     outside = F.filter(
         matches(F.col("text"), pattern, _TERM),
@@ -138,9 +148,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
     )
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", outside)))
     gone = F.coalesce("removed", F.array().cast("array<string>"))
-    holders = holders.select("doc_id", "text", gone.alias("removed"), spans.alias("spans"))
-    holders = holders.select("doc_id", "spans", _replace(F.col("text"), F.col("spans"), F.col("removed")).alias("clean_text"))
-    return found.where(F.size("spans") == 0).select("doc_id", "spans", F.col("text").alias("clean_text")).unionByName(holders)
+    joined = joined.select("doc_id", "text", gone.alias("removed"), spans.alias("spans"))
+    clean = F.when(F.size("spans") == 0, F.col("text")).otherwise(_replace(F.col("text"), F.col("spans"), F.col("removed")))
+    return joined.select("doc_id", "spans", clean.alias("clean_text"))
 
 
 def _replace(text: Column, spans: Column, removed: Column) -> Column:

@@ -1,6 +1,8 @@
 """Text operators on small made-up tables: nulls, empty and long texts, repeated
 rows, empty tables, and columns named like results."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,10 +105,31 @@ def test_a_term_that_keeps_standing_by_an_address_is_taken_out(spark):
     rows = [(i, f"{w} Zorblatt wrote to z.b@mail.example from {w}") for i, w in enumerate(["alpha", "beta", "gamma", "delta"])]
     rows += [(i, f"other text from number {'abcdefghij'[i % 10] * 4}") for i in range(10, 60)]
     found = {r.doc_id: r for r in sanitise(table(spark, *rows)).collect()}
-    assert found[0].clean_text == "alpha   to [EMAIL] from alpha"
+    assert found[0].clean_text == "alpha [TERM] [TERM] to [EMAIL] from alpha"
     assert found[20].clean_text == rows[14][1]
 
 
+def test_names_beside_addresses_are_found_in_every_document(spark):
+    # Made-up people: each is named beside an address of their own in several
+    # letters, and once without it. Ordinary words and copies stand beside addresses, too.
+    draw = random.Random(3)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(300)]
+
+    def prose(n):
+        return " ".join(draw.choice(words) for _ in range(n))
+
+    names = [f"person{c}" for c in "ijklmnopqr"]
+    rows = [f"{prose(20)} {name} {name}.{n}@mail.example {prose(20)}" for n, name in enumerate(names) for _ in range(6)]
+    rows += [f"{prose(20)} {name} {prose(20)}" for name in names]
+    rows += [f"oncesaid {prose(3)} x@mail.example same words"] * 9 + [f"{prose(20)} key {'4fK9' * 2}aZ{n}x7Qw3Er5Ty8 {prose(9)}" for n in range(30)]
+    rows += [prose(40) for _ in range(100)]
+    found = {r.doc_id: r for r in sanitise(table(spark, *enumerate(rows))).collect()}
+    taken = {s.value for r in found.values() for s in r.spans if s.kind == 5}
+    assert set(names) | {"key"} <= taken and len(taken - set(names) - {"key"}) <= 2
+    assert not any(name in found[60 + n].clean_text for n, name in enumerate(names))
+    assert all("[SECRET]" in found[n].clean_text for n in range(79, 109))
+
+
 def test_benchmark_items_in_blocks_give_the_same(spark):
     words = PROSE.split()
     items = spark.createDataFrame([(i, " ".join(words[i * 7 : i * 7 + 20])) for i in range(8)] + [(9, "short item")], "item_id long, text string")
