@@ -80,7 +80,7 @@ class Vocabulary:
         Each step joins the pairs of lowest rank in every piece, leftmost first:
         where such pairs overlap, every other one of the run joins.
         """
-        done: list[tuple[np.ndarray, np.ndarray]] = []
+        done = [(tokens[:0], piece[:0])]  # empty texts have nothing to merge
         rank = np.full(len(tokens), _NONE, np.int32)  # of each token with the next of its piece
         changed = np.arange(len(tokens))
         while len(tokens):

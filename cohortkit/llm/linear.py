@@ -41,8 +41,11 @@ def calibrate(scores: np.ndarray, target: np.ndarray, steps: int = 50) -> tuple[
     """Slope and intercept that turn scores into probabilities.
 
     Targets are pulled in from 0 and 1 by the usual smoothed counts, so
-    perfectly separated scores still give finite values.
+    perfectly separated scores still give finite values. Without any scores,
+    they are taken as log odds.
     """
+    if not len(scores):
+        return 1.0, 0.0
     n1 = float(target.sum())
     n0 = len(target) - n1
     goal = np.where(target > 0, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
