@@ -4,6 +4,11 @@ goes, and the rest is encoded.
 Every stage takes the session, the documents that its predecessor kept and the
 folder with the other tables. ``run`` writes each stage's result and reads it
 again, so a lost executor never costs more than the current stage.
+
+In every stage a null text counts as empty, an empty table gives an empty one,
+and columns besides ``doc_id`` and ``text`` pass through unchanged, whatever they
+are called (``n_chars`` follows the text). Repeated rows of a document share its
+fate; near-duplicate removal keeps one of them.
 """
 
 from __future__ import annotations
@@ -20,27 +25,38 @@ from cohortkit.llm.quality import fit_quality_model, quality_rules
 from cohortkit.llm.worktables import WorkTables
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The documents with all other columns in one, so that no result can clash with them."""
+    others = [docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *others).alias("other_columns"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return packed.select(*(c if c in ("doc_id", "text") else F.col("other_columns")[f"c{i}"].alias(c) for i, c in enumerate(docs.columns)))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     model = fit_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality_rules(docs, model).where("kept").select(*docs.columns)
+    return _unpacked(quality_rules(_packed(docs), model).where("kept"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes passages that earlier documents hold, and documents of which nothing is left."""
-    left = remove_repeated_lines(docs).where("n_removed = 0 or length(trim(text)) > 0")
+    left = _unpacked(remove_repeated_lines(_packed(docs)).where("n_removed = 0 or length(trim(text)) > 0"), docs)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return drop_near_duplicates(docs).select(*docs.columns)
+    return _unpacked(drop_near_duplicates(_packed(docs)), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a notable share of benchmark text."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return benchmark_matches(docs, items).where("not contaminated").select(*docs.columns)
+    return _unpacked(benchmark_matches(_packed(docs), items).where("not contaminated"), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
