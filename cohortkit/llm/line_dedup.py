@@ -3,13 +3,45 @@ same one, already holds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import strip
 from cohortkit.llm.worktables import WorkTables
 
 WINDOW = 3
+LONG_LINE = 200  # characters
+# 5 to 16 words up to the first end of a sentence, else 16 words or what is left
+_PART = r"\s*+(?:(?:\S++\s++){4,15}?\S++(?<=[.!?])\s*+|(?:\S++\s*+){1,16})"
+
+
+def _lines(text: Column) -> Column:
+    """The text's lines (``of``, the line's number, and ``text``), with long ones cut into parts."""
+
+    def cut(line: Column) -> Column:
+        parts = F.regexp_extract_all(line, F.lit(_PART), F.lit(0))
+        return F.when(F.length(strip(line)) > LONG_LINE, parts).otherwise(F.array(line))
+
+    def numbered(line: Column, n: Column) -> Column:
+        return F.transform(cut(line), lambda part: F.struct(n.alias("of"), part.alias("text")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), numbered))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
+def _joined(lines: Column) -> Column:
+    """The text of lines, where parts of one line follow each other directly."""
+
+    def text(line: Column, i: Column) -> Column:
+        return F.when((i > 0) & (line["of"] != F.get(lines, i - 1)["of"]), F.concat(F.lit("\n"), line["text"])).otherwise(line["text"])
+
+    return F.array_join(F.transform(lines, text), "")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -20,24 +52,28 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     come in order of ``doc_id`` (null last). Lines go if they lie in a run that an
     earlier document holds. Lines in a run that stands earlier in the same
     document go too, but not where the first occurrence of a repeated run
-    covers them as well, as with overlapping repeats. Texts of fewer than three lines stay whole. Repeated rows of one
-    document stand at the same place, so they all keep the same lines. A null
-    text stays null.
+    covers them as well, as with overlapping repeats. Lines of over 200
+    characters are cut into parts of 5 to 16 words, at the ends of sentences
+    where there are any, and each part counts as a line, so that long passages
+    on one or two lines are found too. Texts of fewer than three lines stay
+    whole. Repeated rows of one document stand at the same place, so they all
+    keep the same lines. A null text stays null.
     """
     docs = docs.drop("n_lines", "n_removed")
-    lines = F.split(docs["text"], "\n")
+    lines = _lines(docs["text"])
     id_, copy = docs["doc_id"].cast("long"), F.xxhash64(docs["text"])
     filled = F.filter(
-        F.transform(lines, lambda line, at: F.struct(strip(line).alias("line"), at.alias("at"))), lambda x: F.length(x["line"]) > 0
+        F.transform(lines, lambda line, at: F.struct(strip(line["text"]).alias("line"), at.alias("at"))), lambda x: F.length(x["line"]) > 0
     )
-    source = docs.select(id_.alias("id"), copy.alias("copy"), filled.alias("filled")).where(F.size("filled") >= WINDOW)
+    source = docs.select(id_.alias("id"), copy.alias("copy"), filled.alias("filled"))
 
     def window(i):
         run = [F.get("filled", i + k) for k in range(WINDOW)]
         hashes = [F.xxhash64(F.lit(seed), *(x["line"] for x in run)).alias(f"h{seed}") for seed in (1, 2)]
         return F.struct(*hashes, run[0]["at"].alias("start"), run[-1]["at"].alias("end"))
 
-    runs = source.select("id", "copy", F.explode(F.transform(F.sequence(F.lit(0), F.size("filled") - WINDOW), window)).alias("w"))
+    starts = F.when(F.size("filled") >= WINDOW, F.sequence(F.lit(0), F.size("filled") - WINDOW))
+    runs = source.select("id", "copy", F.explode(F.transform(starts, window)).alias("w"))
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "copy", F.col("w.start").alias("start"))
     runs = runs.select("w.h1", "w.h2", place.alias("place"), F.col("w.end").alias("end"))
     repeated = runs.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -54,8 +90,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     covered = found.select("id", "copy", F.array_union("elsewhere", F.array_except("again", "first")).alias("covered")).where(F.size("covered") > 0)
     joined = docs.join(covered, id_.eqNullSafe(covered["id"]) & (copy == covered["copy"]), "left")
     gone = covered["covered"]
-    every = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.array_join(F.transform(F.array_except(every, gone), lambda i: F.get(lines, i)), "\n")
+
+    def left(every: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone)
+        return _with(F.transform(places, lambda i: F.get(every, i)), _joined)
+
+    kept = _with(lines, left)
     n_removed = F.when(gone.isNull(), 0).otherwise(F.size(gone)).cast("long")
     return joined.select(
         *(F.when(gone.isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns),

@@ -1,6 +1,7 @@
 """Plain Python versions of what the text operators compute, for small tables."""
 
 import hashlib
+import itertools
 import math
 import re
 from collections import Counter
@@ -193,11 +194,26 @@ def vector_codes(rows, parts=4, entries=256, rounds=4, size=64, scale=1024):
         yield i, "".join(f"{places[p][n][1]:02x}" for p in range(parts)), lost[n], by_label[label], digest
 
 
+def parts_of_line(line):
+    """A long line cut after 16 words, or after a sentence once there are 5."""
+    if len(line.strip()) <= 200:
+        return [line]
+    parts, words = [""], 0
+    for word in re.findall(r"\s*\S+\s*", line, re.ASCII):
+        parts[-1] += word
+        words += 1
+        if words == 16 or (words >= 5 and word.rstrip().endswith((".", "!", "?"))):
+            parts.append("")
+            words = 0
+    return parts if parts[-1] else parts[:-1]
+
+
 def without_repeated_lines(docs, size=3):
     """Texts by unique id without the runs of lines that stand earlier."""
+    parts = {doc: [(n, part) for n, line in enumerate((text or "").split("\n")) for part in parts_of_line(line)] for doc, text in docs}
     seen, where, out = {}, {}, {}
     for doc, text in sorted(docs):
-        lines = [(n, line.strip()) for n, line in enumerate((text or "").split("\n")) if line.strip()]
+        lines = [(n, line.strip()) for n, (_, line) in enumerate(parts[doc]) if line.strip()]
         for i in range(len(lines) - size + 1):
             run = lines[i : i + size]
             where.setdefault(doc, []).append((tuple(line for _, line in run), run[0][0], run[-1][0]))
@@ -210,5 +226,6 @@ def without_repeated_lines(docs, size=3):
                 kind = first if places[0] == (doc, start) else again if places[0][0] == doc else elsewhere
                 kind.update(range(start, end + 1))
         gone = elsewhere | (again - first)
-        out[doc] = text if not gone else "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone)
+        left = [part for n, part in enumerate(parts[doc]) if n not in gone]
+        out[doc] = text if not gone else "\n".join("".join(x for _, x in line) for _, line in itertools.groupby(left, lambda part: part[0]))
     return out

@@ -71,6 +71,14 @@ def test_overlapping_repeats_keep_the_first_occurrence(spark):
     assert left == {1: "a\na\na", 2: "x\ny\nx\ny", 3: rows[2][1], 4: "", 5: "five"}
 
 
+def test_long_passages_on_one_line_go(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    sentences = "This sentence is one of several. " * 3 + "Here is one that ends it all."
+    docs = table(spark, (1, passage), (2, f"intro\n{passage} "), (3, f"{passage}\n\nmore"), (4, "  " * 200), (5, f"{'A start of its own words. ' * 5}{passage}"), (6, sentences))
+    left = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert left == {1: passage, 2: "intro", 3: "\nmore", 4: "  " * 200, 5: "A start of its own words. " * 3, 6: sentences}
+
+
 def test_lines_of_a_whole_table(spark):
     docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
     expected = plain.without_repeated_lines([tuple(r) for r in docs.collect()])
