@@ -45,7 +45,8 @@ def _joined(lines: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Replaces ``text`` by what is left of it, and adds ``n_lines`` and ``n_removed``.
+    """Replaces ``text`` by what is left of it, and adds ``n_lines`` and
+    ``n_removed``, the lines that went or lost a part.
 
     Every run of three lines is hashed (blank lines between them don't count,
     nor does white space at a line's ends, such as a carriage return). Documents
@@ -65,11 +66,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     filled = F.filter(
         F.transform(lines, lambda line, at: F.struct(strip(line["text"]).alias("line"), at.alias("at"))), lambda x: F.length(x["line"]) > 0
     )
-    source = docs.select(id_.alias("id"), copy.alias("copy"), filled.alias("filled"))
+    hashed = F.transform(filled, lambda x: F.struct(*(F.xxhash64(F.lit(seed), x["line"]).alias(f"h{seed}") for seed in (1, 2)), x["at"]))
+    source = docs.select(id_.alias("id"), copy.alias("copy"), hashed.alias("filled"))
 
     def window(i):
         run = [F.get("filled", i + k) for k in range(WINDOW)]
-        hashes = [F.xxhash64(F.lit(seed), *(x["line"] for x in run)).alias(f"h{seed}") for seed in (1, 2)]
+        hashes = [F.xxhash64(*(x[h] for x in run)).alias(h) for h in ("h1", "h2")]
         return F.struct(*hashes, run[0]["at"].alias("start"), run[-1]["at"].alias("end"))
 
     starts = F.when(F.size("filled") >= WINDOW, F.sequence(F.lit(0), F.size("filled") - WINDOW))
@@ -96,9 +98,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         return _with(F.transform(places, lambda i: F.get(every, i)), _joined)
 
     kept = _with(lines, left)
-    n_removed = F.when(gone.isNull(), 0).otherwise(F.size(gone)).cast("long")
+    touched = _with(lines, lambda every: F.array_distinct(F.transform(gone, lambda i: F.get(every, i)["of"])))
+    n_removed = F.when(gone.isNull(), 0).otherwise(F.size(touched)).cast("long")
     return joined.select(
         *(F.when(gone.isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns),
-        F.when(docs["text"].isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.when(docs["text"].isNull(), 0).otherwise(F.size(F.split(docs["text"], "\n"))).cast("long").alias("n_lines"),
         n_removed.alias("n_removed"),
     )
