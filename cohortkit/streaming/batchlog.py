@@ -11,10 +11,10 @@ Three table shapes are read from the log:
 
 * append tables: the union of every committed batch;
 * snapshot tables: the folder written by the newest committed batch;
-* keyed tables (upserts): the latest row per key, by batch id. Every few
-  batches the merged table is written once more as a base
-  (:meth:`BatchLog.compact`), and reads start from the newest base, so a read
-  never merges more than the batches since it.
+* keyed tables (upserts): the latest row per key, by batch id.
+
+Runs of batches of append and keyed tables can be written once more as one
+base, which reads then take instead of them.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = "batch_id bigint, committed_at timestamp_ntz, attempt string, outputs map<string,string>"
-BASE_SCHEMA = "name string, batch_id bigint, committed_at timestamp_ntz, path string"
+BASE_SCHEMA = "name string, first_batch bigint, batch_id bigint, committed_at timestamp_ntz, path string"
 
 
 # The commit log is written down as one snapshot file every this many batches.
@@ -127,20 +128,30 @@ class BatchLog:
     def committed_paths(self, name: str) -> list[tuple[int, str]]:
         return [(b, outputs[name]) for b, outputs in self.commits() if name in outputs]
 
-    def read_append(self, name: str, schema) -> DataFrame:
-        """Every committed batch of an append table: the newest base plus the
-        batches committed after it."""
-        base = self._latest_base(name)
-        base_batch = base[0] if base else -1
-        paths = ([base[1]] if base else []) + [p for b, p in self.committed_paths(name) if b > base_batch]
+    def _parts(self, name: str, first: int = 0, last: int | None = None) -> list[str]:
+        """Folders that together hold each committed batch from ``first`` to ``last`` once: the widest bases, else the batches."""
+        bases = self._bases(name)
+        parts, covered = [], first - 1
+        for batch, path in self.committed_paths(name):
+            if batch <= covered or (last is not None and batch > last):
+                continue
+            ends = [end for start, end in bases if start == batch and (last is None or end <= last)]
+            covered = max(ends, default=batch)
+            parts.append(bases[batch, covered] if ends else path)
+        return parts
+
+    def read_append(self, name: str, schema, first: int = 0, last: int | None = None) -> DataFrame:
+        """Every committed batch of an append table, or those from ``first`` to ``last``."""
+        paths = self._parts(name, first, last)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def compact_append(self, name: str, schema, batch_id: int) -> None:
-        """Rewrite an append table as of ``batch_id`` as one base, so reads
-        list a bounded number of folders."""
-        self._write_base(name, batch_id, self.read_append(name, schema))
+    def compact_append(
+        self, name: str, schema, batch_id: int, first: int = 0, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite the batches of an append table from ``first`` to ``batch_id`` as one base, their rows merged by ``merge``."""
+        self._write_base(name, first, batch_id, merge(self.read_append(name, schema, first, batch_id)))
 
     def read_snapshot(self, name: str, schema) -> DataFrame:
         paths = self.committed_paths(name)
@@ -148,55 +159,38 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(paths[-1][1])
 
-    def _latest_base(self, name: str) -> tuple[int, str] | None:
-        try:
-            bases = self.spark.read.schema(BASE_SCHEMA).json(f"{self.root}/_bases")
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        row = (
-            bases.where(F.col("name") == name)
-            .orderBy(F.desc("batch_id"), F.asc("committed_at"))
-            .select("batch_id", "path")
-            .first()
-        )
-        return None if row is None else (row["batch_id"], row["path"])
+    def _bases(self, name: str) -> dict[tuple[int, int], str]:
+        """Folder of each base, by its first and last batch. One small record per compaction reaches the driver."""
+        bases = self._read(lambda: self.spark.read.schema(BASE_SCHEMA).json(f"{self.root}/_bases"))
+        if bases is None:
+            return {}
+        first = F.coalesce("first_batch", F.lit(0)).alias("first_batch")
+        rows = bases.where(F.col("name") == name).orderBy(F.desc("committed_at")).select(first, "batch_id", "path").collect()
+        return {(r["first_batch"], r["batch_id"]): r["path"] for r in rows}
 
     def read_keyed(self, name: str, schema, keys: list[str]) -> DataFrame:
-        """Latest committed row per key (merge on read): the newest base plus
-        the batches committed after it. Each batch holds at most one row per
-        key; the grouped max over (batch id, row) runs as a partial
-        aggregate."""
-        base = self._latest_base(name)
-        base_batch = base[0] if base else -1
-        paths = [(b, p) for b, p in self.committed_paths(name) if b > base_batch]
-        parts = []
-        if base:
-            parts.append(self.spark.read.schema(schema).parquet(base[1]).withColumn("_batch", F.lit(base_batch)))
-        if paths:
-            # One scan over the committed folders; the batch id comes from the path.
-            parts.append(
-                self.spark.read.schema(schema)
-                .parquet(*[p for _, p in paths])
-                .withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("bigint"))
-            )
-        if not parts:
+        """Latest committed row per key (merge on read). Each batch holds at
+        most one row per key; the grouped max over (batch id, row) runs as a
+        partial aggregate."""
+        # The batch id, for a base that of its last batch, comes from the path.
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r".*/(?:batch|base)=([0-9]+)/", 1).cast("bigint")
+        paths = self._parts(name)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        payload = [c for c in union.columns if c not in keys and c != "_batch"]
-        latest = union.groupBy(*keys).agg(F.max(F.struct("_batch", *payload)).alias("_r"))
+        rows = self.spark.read.schema(schema).parquet(*paths).withColumn("_batch", batch)
+        payload = [c for c in rows.columns if c not in keys and c != "_batch"]
+        latest = rows.groupBy(*keys).agg(F.max(F.struct("_batch", *payload)).alias("_r"))
         return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in payload])
 
     def compact(self, name: str, schema, keys: list[str], batch_id: int) -> None:
         """Write the merged table as of ``batch_id`` as a new base. A base is
         an exact copy of what reads return, so writing it twice is harmless."""
-        self._write_base(name, batch_id, self.read_keyed(name, schema, keys))
+        self._write_base(name, 0, batch_id, self.read_keyed(name, schema, keys))
 
-    def _write_base(self, name: str, batch_id: int, df: DataFrame) -> None:
+    def _write_base(self, name: str, first: int, batch_id: int, df: DataFrame) -> None:
         path = f"{self.root}/{name}/base={batch_id:020d}/attempt={self.new_attempt()}"
         df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame(
-            [(name, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), path)], BASE_SCHEMA
+            [(name, first, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), path)], BASE_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(f"{self.root}/_bases")

@@ -7,19 +7,20 @@ from pyspark.sql.types import StructType
 
 
 def read_extract_stream(
-    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = 16
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 256 << 20,
 ) -> DataFrame:
     """Stream the Parquet extract files landing in ``landing_dir``.
 
-    Files are taken oldest first, at most ``max_files_per_trigger`` per
-    micro-batch, which bounds the size of a batch. The jobs give the same
+    Files are taken oldest first. A micro-batch takes files up to
+    ``max_bytes_per_trigger``, so that catching up on many small files takes few
+    batches, or up to ``max_files_per_trigger`` files if that is given. The jobs give the same
     result however files are grouped into batches, as long as they land in
     extract order. The schema is given up front, as a stream cannot infer it
     safely.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(landing_dir)

@@ -123,3 +123,17 @@ def test_append_table_reads_the_same_after_compaction(spark):
         if i == 2:
             log.compact_append("t", schema, i)
     assert sorted(r[0] for r in log.read_append("t", schema).collect()) == [f"r{i}" for i in range(5)]
+
+
+def _landed(spark, table):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    src = _land_files(spark, table, os.path.join(base, "landing"), _files_in_order(spark, table))
+    return src, os.path.join(base, "landing") + "/*", os.path.join(base, "job")
+
+
+def test_many_small_files_take_one_batch_and_no_state(spark):
+    src, landing, root = _landed(spark, "encounter_extract")
+    got = jobs.encounter_summary_stream(spark, read_extract_stream(spark, landing, src.schema, max_bytes_per_trigger=1 << 30), root)
+    assert rows_of(got) == rows_of(plan.encounter_summary(src))
+    assert len(os.listdir(os.path.join(root, "encounter_counts"))) == 1
+    assert not os.path.exists(os.path.join(root, "_checkpoint", "state"))
