@@ -1,5 +1,6 @@
 """Streaming jobs stopped and restarted part-way end equal to the batch jobs."""
 
+import json
 import os
 import tempfile
 
@@ -125,6 +126,16 @@ def test_append_table_reads_the_same_after_compaction(spark):
     assert sorted(r[0] for r in log.read_append("t", schema).collect()) == [f"r{i}" for i in range(5)]
 
 
+def _ranges(root):
+    """First and last batch of each rewritten run of batches."""
+    records = []
+    for name in os.listdir(os.path.join(root, "_bases")):
+        if name.endswith(".json"):
+            with open(os.path.join(root, "_bases", name)) as f:
+                records += [json.loads(line) for line in f]
+    return sorted((r["first_batch"], r["batch_id"]) for r in records)
+
+
 def _landed(spark, table):
     base = tempfile.mkdtemp(prefix="stream-test-")
     src = _land_files(spark, table, os.path.join(base, "landing"), _files_in_order(spark, table))
@@ -137,3 +148,17 @@ def test_many_small_files_take_one_batch_and_no_state(spark):
     assert rows_of(got) == rows_of(plan.encounter_summary(src))
     assert len(os.listdir(os.path.join(root, "encounter_counts"))) == 1
     assert not os.path.exists(os.path.join(root, "_checkpoint", "state"))
+
+
+def test_runs_of_batches_are_rewritten_once_per_length(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    src, landing, root = _landed(spark, "encounter_extract")
+    stream = read_extract_stream(spark, landing, src.schema, max_files_per_trigger=1)
+    got = jobs.encounter_upsert_stream(spark, stream, root)
+    batches = len(_files_in_order(spark, "encounter_extract"))
+    runs = [(end - size + 1, end) for end in range(batches) for size in [(end + 1) & -(end + 1)] if size > 1]
+    assert _ranges(root) == sorted(runs)
+    last = Window.partitionBy("EncounterKey").orderBy(*[F.col(c).desc() for c in ("extracted_at", "src_file", "src_line")])
+    keyed = src.where("EncounterKey != ''").withColumn("_r", F.row_number().over(last)).where("_r = 1")
+    columns = ("src_file", "src_line")
+    assert rows_of(got.select("encounter_key", *columns)) == rows_of(keyed.select(F.col("EncounterKey").alias("encounter_key"), *columns))
