@@ -162,3 +162,13 @@ def test_runs_of_batches_are_rewritten_once_per_length(spark, monkeypatch):
     keyed = src.where("EncounterKey != ''").withColumn("_r", F.row_number().over(last)).where("_r = 1")
     columns = ("src_file", "src_line")
     assert rows_of(got.select("encounter_key", *columns)) == rows_of(keyed.select(F.col("EncounterKey").alias("encounter_key"), *columns))
+
+
+def test_seen_patients_are_kept_on_disk_and_settings_stay(spark):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    src, landing, root = _landed(spark, "patient_extract")
+    jobs.patients_clean_stream(spark, read_extract_stream(spark, landing, src.schema), root)
+    assert spark.conf.get(name, None) == before
+    with open(os.path.join(root, "_checkpoint", "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
