@@ -10,7 +10,7 @@ from cohortkit.llm import byte_bpe, jobs
 from cohortkit.llm.chat import escape, final_messages, parse, read_back, render, unescape
 from cohortkit.llm.decontamination import benchmark_matches
 from cohortkit.llm.language_model import loss_difference
-from cohortkit.llm.licenses import license_scan
+from cohortkit.llm.licenses import STATEMENTS, _may_state, license_scan
 from cohortkit.llm.line_dedup import remove_repeated_lines
 from cohortkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cohortkit.llm.privacy import sanitise
@@ -57,6 +57,28 @@ def test_every_row_gets_a_result(spark, name):
     assert OPERATORS[name](spark, docs.limit(0)).collect() == []
 
 
+def test_license_statements_with_changed_words(spark):
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this {} and associated documentation files"
+    rows = [(1, "Intro. " + notice.format("software")), (2, notice.format("fine library")), (3, "permission is hereby granted"), (4, None)]
+    rows += [(5, "a\nReleased under the MIT License; released under the MIT license"), (5, "released under the"), (6, "mit"), (7, "license")]
+    found = license_scan(table(spark, *rows)).collect()
+    spans = sorted((r.doc_id, s.statement, s.start, s.end, round(s.share, 3)) for r in found for s in r.statements or [])
+    assert spans == [
+        (1, "mit-notice", 1, 21, 1.0),
+        (2, "mit-notice", 0, 21, 0.833),
+        (5, "mit-release", 1, 6, 1.0),
+        (5, "mit-release", 6, 11, 1.0),
+    ]
+    named = [(r.doc_id, p.start, p.label) for r in found for p in r.phrases]
+    assert sorted(named) == [(5, 4, "mit"), (5, 9, "mit")]
+
+
+def test_words_are_only_sought_where_a_statement_may_stand(spark):
+    texts = [(s,) for s in STATEMENTS.values()] + [("the mit was released under a license",), (PROSE,), ("license",), (None,)]
+    kept = spark.createDataFrame(texts, "text string").where(_may_state(F.col("text"), STATEMENTS))
+    assert {r.text for r in kept.collect()} == {*STATEMENTS.values(), "the mit was released under a license"}
+
+
 def test_later_copies_of_three_lines_go(spark):
     text = "first line\nsecond line\n\nthird line"
     docs = table(spark, (1, "start\n" + text), (2, text + "\nend"), (3, "second line\nthird line"), (4, f"{text}\nmore\n{text}"))
