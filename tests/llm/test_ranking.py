@@ -1,7 +1,10 @@
 """The ranking learned from preferences: order of held-out documents, and odd tables."""
 
+import numpy as np
+
 from cohortkit.llm import jobs
-from cohortkit.llm.ranking import fit_ranking, rank_documents
+from cohortkit.llm.ranking import WORD_SLOTS, fit_ranking, rank_documents
+from cohortkit.llm.textblocks import NOT_SPACE, Block, mix
 from tests.conftest import sf_dir
 
 
@@ -34,3 +37,14 @@ def test_odd_rows_and_missing_labels(spark):
     alike = rank_documents(docs, fit_ranking(docs, labels.where("quality = 1"))).select("score").distinct().collect()
     assert len(alike) == 1
     assert rank_documents(docs.limit(0), fit_ranking(docs.limit(0), labels.limit(0))).collect() == []
+
+
+def test_every_labelled_document_teaches(spark):
+    # Made-up texts: each bad document has a word of its own.
+    good = [(i, f"plain words about number {i}", 1) for i in range(400)]
+    bad = [(i, f"plain words about junk{i}", 0) for i in range(400, 600)]
+    docs = spark.createDataFrame([*good, *bad], "doc_id long, text string, quality int")
+    ranking = fit_ranking(docs.drop("quality"), docs.drop("text"), 50)
+    own = Block.of([text.split()[-1] for _, text, _ in bad]).words(NOT_SPACE).hashes
+    taught = ranking.weights[(mix(own) % np.uint64(WORD_SLOTS)).astype(int)] < 0
+    assert taught.sum() >= 110  # about two thirds; the others set the cut
