@@ -73,12 +73,14 @@ def quarantine_reasons(raw: DataFrame, id_header: str, date_header: str, clean:
 
 def duplicate_patient_conflicts(rows: DataFrame) -> DataFrame:
     """For ids with two or more cleaned rows, the fields whose cleaned values
-    disagree. Rows are first counted per (id, field, value), so each id's
-    rows collapse to its distinct values before the per-id step."""
-    rows = rows.where(F.col("patient_id").isNotNull())
+    disagree. Equal rows of an id are counted first, so that a task holds one
+    entry for them and not one for each field. Then rows are counted per (id,
+    field, value), so each id's rows collapse to its distinct values before the
+    per-id step."""
+    rows = rows.where(F.col("patient_id").isNotNull()).groupBy("patient_id", *CONFLICT_FIELDS).agg(F.count(F.lit(1)).alias("c"))
     pairs = [F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in CONFLICT_FIELDS]
-    long = rows.select("patient_id", F.inline(F.array(*pairs)))
-    per_value = long.groupBy("patient_id", "field", "value").agg(F.count(F.lit(1)).alias("c"))
+    long = rows.select("patient_id", "c", F.inline(F.array(*pairs)))
+    per_value = long.groupBy("patient_id", "field", "value").agg(F.sum("c").alias("c"))
     return (
         per_value.groupBy("patient_id", "field")
         .agg(F.sum("c").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_values"))

@@ -90,3 +90,8 @@ def test_outreach_top_k_limits_each_department_before_the_shuffle(spark):
     plan = _plan(models.outreach_candidates(spark, sf_dir("sf0.001")))
     partial = plan.find("WindowGroupLimit") >= 0 and "Partial" in plan
     assert partial
+
+
+def test_equal_patient_rows_are_counted_before_their_fields_are_stacked(spark):
+    tree = _plan(audits.duplicate_patient_conflicts(spark, sf_dir("sf0.001"))).split("\n\n")[0]
+    assert "HashAggregate" in tree[tree.index("Generate") :]
