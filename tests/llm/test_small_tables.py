@@ -57,6 +57,13 @@ def test_every_row_gets_a_result(spark, name):
     assert OPERATORS[name](spark, docs.limit(0)).collect() == []
 
 
+def test_line_runs_are_hashed_outside_of_lambdas(spark):
+    kept = remove_repeated_lines(table(spark, (1, "a\nb\nc"), (2, "a\nb\nc")))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    runs = [line for line in plan.splitlines() if "Generate" in line]
+    assert runs and all("arrays_zip" in line and "lambdafunction" not in line for line in runs)
+
+
 def test_license_statements_with_changed_words(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this {} and associated documentation files"
     rows = [(1, "Intro. " + notice.format("software")), (2, notice.format("fine library")), (3, "permission is hereby granted"), (4, None)]
