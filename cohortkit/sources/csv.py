@@ -19,6 +19,7 @@ import csv
 import io
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,23 +37,32 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Smaller files give their headers in one job that reads them whole, larger ones in a job each that stops after the first line.
+WHOLE_FILE_BYTES = 32 << 20
 HEADERS_AT_ONCE = 32
 
 
-def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def file_headers(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> dict[str, list[str]]:
     """Header fields of every CSV file under ``path``, by file path; files without a line are left out.
 
-    The files are listed without being read. Then each gives its first line: a
-    task that stops there, several of which run at a time.
+    A job for every file would cost far more than reading it when there are
+    many small ones. Only files above ``whole_file_bytes`` get their own, several of which run at a time.
     """
-    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    size = F.col("_metadata.file_size")
+    start = F.substring_index(F.substring_index("value", "\n", 1), "\r", 1)
+    small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
+    lines = {unquote(r["path"]): r["line"] for r in small.select(F.col("_metadata.file_path").alias("path"), start.alias("line")).collect()}
+    large = spark.read.format("binaryFile").load(path).where(F.col("length") > whole_file_bytes).select("path").collect()
 
-    def first_line(file: str) -> str | None:
+    def first_line(file: str) -> str:
         line = spark.read.text(file).first()
-        return line and line["value"].lstrip("\ufeff")
+        return line["value"] if line else ""
 
     with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        return {file: next(csv.reader(io.StringIO(line))) for file, line in zip(files, pool.map(first_line, files)) if line}
+        files = [r["path"] for r in large]
+        lines.update(zip(files, pool.map(first_line, files)))
+    lines = {file: line.lstrip("\ufeff") for file, line in lines.items()}
+    return {file: next(csv.reader(io.StringIO(line))) for file, line in lines.items() if line}
 
 
 def _null_tokens(c, tokens):

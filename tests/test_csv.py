@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from cohortkit.sources.csv import read_raw_csv
+from cohortkit.sources.csv import file_headers, read_raw_csv
 
 # Made-up extract files for the test: the second file orders its header
 # differently, quotes a comma, a doubled quote and a line break, and uses NA
@@ -31,3 +31,27 @@ def test_reads_each_file_by_its_own_header(spark):
     assert rows[("b.csv", 2)]["Notes"] is None
     assert rows[("b.csv", 3)]["DurableKey"] == "8" and rows[("b.csv", 3)]["PortalStatus"] is None
     assert rows[("b.csv", 3)]["Notes"] is None
+
+
+def test_headers_of_many_small_files_take_few_jobs(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    for i in range(20):
+        _write(folder, f"{i}.csv", f"DurableKey,Field{i}\n{i},x\n")
+    tracker = spark.sparkContext.statusTracker()
+    spark.range(1).count()
+    before = max(tracker.getJobIdsForGroup(None))
+    headers = file_headers(spark, folder)
+    spark.range(1).count()
+    assert max(tracker.getJobIdsForGroup(None)) - before < 10
+    assert {os.path.basename(file): header for file, header in headers.items()} == {f"{i}.csv": ["DurableKey", f"Field{i}"] for i in range(20)}
+
+
+def test_headers_do_not_depend_on_the_size_of_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    _write(folder, "a b%20#1.csv", "﻿DurableKey,Notes\r\n1,x\r\n")
+    _write(folder, "no rows.csv", '"Durable,Key"')
+    _write(folder, "empty.csv", "")
+    expected = {"a b%20#1.csv": ["DurableKey", "Notes"], "no rows.csv": ["Durable,Key"]}
+    for whole_file_bytes in (0, 1 << 20):
+        found = file_headers(spark, folder, whole_file_bytes)
+        assert {os.path.basename(file): header for file, header in found.items()} == expected
